@@ -1,0 +1,91 @@
+"""Feature hashing of terms into a fixed number of buckets.
+
+A term's bucket is the non-negative remainder of the signed 32-bit
+MurmurHash3 (x86, 32-bit variant) of its UTF-8 bytes, seed 42, the layout
+of MLlib's ``HashingTF``.  Spark's SQL ``hash`` function uses a different
+byte loop, so the buckets are computed here, vectorised with numpy over
+whole Arrow batches; only distinct terms of a batch are hashed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SEED = 42
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix(k: np.ndarray) -> np.ndarray:
+    k = k * _C1
+    k = _rotl(k, 15)
+    return k * _C2
+
+
+def murmur3_32(words, seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 of each word's UTF-8 bytes."""
+    data = [w.encode("utf-8") for w in words]
+    n = len(data)
+    if n == 0:
+        return np.zeros(0, dtype=np.int32)
+    lens = np.fromiter((len(d) for d in data), dtype=np.int64, count=n)
+    buf = np.frombuffer(b"".join(data) + b"\0\0\0\0", dtype=np.uint8).astype(np.uint32)
+    offs = np.zeros(n, dtype=np.int64)
+    offs[1:] = np.cumsum(lens)[:-1]
+    h = np.full(n, seed, dtype=np.uint32)
+    blocks = lens // 4
+    with np.errstate(over="ignore"):
+        for b in range(int(blocks.max())):
+            idx = np.nonzero(blocks > b)[0]
+            p = offs[idx] + 4 * b
+            k = buf[p] | (buf[p + 1] << np.uint32(8)) | (buf[p + 2] << np.uint32(16)) | (buf[p + 3] << np.uint32(24))
+            hh = h[idx] ^ _mix(k)
+            hh = _rotl(hh, 13)
+            h[idx] = hh * np.uint32(5) + np.uint32(0xE6546B64)
+        tail = lens & 3
+        tpos = offs + blocks * 4
+        k = np.zeros(n, dtype=np.uint32)
+        m = tail >= 3
+        k[m] ^= buf[tpos[m] + 2] << np.uint32(16)
+        m = tail >= 2
+        k[m] ^= buf[tpos[m] + 1] << np.uint32(8)
+        m = tail >= 1
+        k[m] ^= buf[tpos[m]]
+        h[m] ^= _mix(k[m])
+        h ^= lens.astype(np.uint32)
+        h ^= h >> np.uint32(16)
+        h *= np.uint32(0x85EBCA6B)
+        h ^= h >> np.uint32(13)
+        h *= np.uint32(0xC2B2AE35)
+        h ^= h >> np.uint32(16)
+    return h.view(np.int32)
+
+
+def bucket_of(words, num_buckets: int, seed: int = SEED) -> np.ndarray:
+    """Non-negative bucket of each word."""
+    return np.mod(murmur3_32(words, seed).astype(np.int64), num_buckets).astype(np.int32)
+
+
+def term_buckets(terms: Column | str, num_buckets: int = 10000) -> Column:
+    """Map an ``array<string>`` of terms to the array of their buckets."""
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _buckets(arrays: pd.Series) -> pd.Series:
+        lengths = arrays.map(lambda a: 0 if a is None else len(a)).to_numpy()
+        flat = [t for a in arrays if a is not None for t in a]
+        codes, uniques = pd.factorize(pd.Series(flat, dtype=object))
+        buckets = bucket_of(list(uniques), num_buckets)[codes] if len(flat) else np.zeros(0, np.int32)
+        bounds = np.cumsum(lengths)[:-1]
+        parts = np.split(buckets, bounds) if len(lengths) else []
+        return pd.Series([None if a is None else p for a, p in zip(arrays, parts)])
+
+    c = F.col(terms) if isinstance(terms, str) else terms
+    return _buckets(c)

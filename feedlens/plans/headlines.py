@@ -90,3 +90,14 @@ def serve_headline_records(spark: SparkSession, data_dir: str, records_path: str
         from feedlens.sources.records import write_records
         write_records(served, records_path)
     return served
+
+
+def approx_top_headline_keywords(spark: SparkSession, data_dir: str, support: float = 0.01,
+                                 error: float = 0.0005) -> DataFrame:
+    """Heavy-hitter keywords of all headlines with approximate counts, from
+    bounded per-partition summaries."""
+    from feedlens.operators.sketches import heavy_hitters
+
+    words = ops.keyword_occurrences(processed_headlines(spark, data_dir), order_col=None)
+    hits = heavy_hitters(words, "keyword", support, error)
+    return hits.select("keyword", F.col("estimate").alias("approx_count"))
