@@ -62,8 +62,8 @@ def keyword_occurrences(news: DataFrame, text_col: str = "clean_title", order_co
     """One row per keyword occurrence: ``keyword``, ``pos`` (word position)
     and the ordering column when given."""
     keep = [order_col] if order_col else []
-    words = news.select(*keep, F.posexplode(split_words(text_col)).alias("pos", "keyword"))
-    return words.where(is_keyword("keyword", stop_words, min_len))
+    words = news.select(*keep, F.posexplode_outer(split_words(text_col)).alias("pos", "keyword"))
+    return words.where(F.col("keyword").isNotNull() & is_keyword("keyword", stop_words, min_len))
 
 
 def keyword_counts(news: DataFrame, text_col: str = "clean_title", order_col: str | None = "line_no",
@@ -72,8 +72,11 @@ def keyword_counts(news: DataFrame, text_col: str = "clean_title", order_col: st
     """Occurrences of every keyword, and its first appearance ``first``
     (a struct of the ordering column and word position) when ordered."""
     by = list(by)
-    occ = (news.select(*by, *( [order_col] if order_col else []), F.posexplode(split_words(text_col)).alias("pos", "keyword"))
-               .where(is_keyword("keyword", stop_words, min_len)))
+    # explode_outer: a plain explode makes Catalyst re-run the word split in
+    # an inferred non-empty filter below this projection.
+    occ = (news.select(*by, *([order_col] if order_col else []),
+                       F.posexplode_outer(split_words(text_col)).alias("pos", "keyword"))
+               .where(F.col("keyword").isNotNull() & is_keyword("keyword", stop_words, min_len)))
     aggs = [F.count(F.lit(1)).alias("count")]
     if order_col:
         aggs.append(F.min(F.struct(F.col(order_col).alias("line"), F.col("pos"))).alias("first"))

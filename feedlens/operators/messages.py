@@ -23,8 +23,11 @@ POSITION = ["msg_partition", "msg_offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(msg_partition, msg_offset)``."""
-    return messages.dropDuplicates(POSITION)
+    """One row per ``(msg_partition, msg_offset)``.
+
+    Rows sharing a position are whole copies, so a distinct over the four
+    landed columns removes them with a hash aggregate (no sort)."""
+    return messages.select("msg_partition", "msg_offset", "msg_ts", "value").distinct()
 
 
 def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -35,6 +38,17 @@ def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
                     .withColumn("parsed", is_json_object(value_col, F.col("_json"))))
 
 
+def _decoded(messages: DataFrame, fields: list) -> DataFrame:
+    """Parse every distinct message once and add the typed ``fields``.
+
+    The fields are produced by a generator over a one-element array, which
+    Catalyst cannot push filters through, so a later filter on a field never
+    re-parses the message text."""
+    p = with_parsed(distinct_messages(messages))
+    typed = F.inline(F.array(F.struct(*fields)))
+    return p.select("msg_partition", "msg_offset", "msg_ts", typed)
+
+
 def decode_posts(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Typed posts from landed post messages.
 
@@ -44,10 +58,9 @@ def decode_posts(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
     fields are JSON strings.  A field of another type becomes null and the
     rest of the message is kept.
     """
-    p = with_parsed(distinct_messages(messages))
     j = F.col("_json")
-    out = p.select(
-        "msg_partition", "msg_offset", "msg_ts", "parsed",
+    out = _decoded(messages, [
+        F.col("parsed"),
         json_string_or_number(j, "id").alias("id"),
         json_string(j, "subreddit").alias("subreddit"),
         json_string(j, "title").alias("title"),
@@ -55,7 +68,7 @@ def decode_posts(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
         json_integer(j, "score", "int").alias("score"),
         json_string(j, "text").alias("text"),
         json_string(j, "ingested_at").alias("ingested_at"),
-    )
+    ])
     if keep_rejected:
         return out.withColumn("readable", F.col("parsed") & F.col("text").isNotNull()).drop("parsed")
     return out.where(F.col("parsed") & F.col("text").isNotNull()).drop("parsed")
@@ -72,17 +85,16 @@ def decode_story_messages(messages: DataFrame) -> DataFrame:
     null, when the value is not one complete JSON object.  ``id``, ``score``
     (32-bit) and ``timestamp`` are JSON integers, the rest JSON strings.
     """
-    p = with_parsed(distinct_messages(messages))
     j = F.when(F.col("parsed"), F.col("_json"))
-    return p.select(
-        "msg_partition", "msg_offset", "msg_ts", "parsed",
+    return _decoded(messages, [
+        F.col("parsed"),
         json_integer(j, "id", "bigint").alias("id"),
         json_string(j, "title").alias("title"),
         json_string(j, "url").alias("url"),
         json_integer(j, "score", "int").alias("score"),
         json_integer(j, "timestamp", "bigint").alias("timestamp"),
         json_string(j, "text").alias("text"),
-    )
+    ])
 
 
 def first_by_key(df: DataFrame, key: str | list[str], order_by: list[str], columns: list[str] | None = None) -> DataFrame:

@@ -76,7 +76,9 @@ def tokenize(posts: DataFrame, stop_words: DataFrame | Sequence[str] | None, tex
 def term_counts(tokenized: DataFrame, keys: Sequence[str] = DOC, tokens_col: str = "tokens") -> DataFrame:
     """``count`` of every distinct term in every document."""
     keys = list(keys)
-    return (tokenized.select(*keys, F.explode(tokens_col).alias("term"))
+    # explode_outer keeps Catalyst from re-running tokenisation in an
+    # inferred non-empty filter; the null rows it adds are dropped here.
+    return (tokenized.select(*keys, F.explode_outer(tokens_col).alias("term")).where(F.col("term").isNotNull())
                      .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -84,7 +86,8 @@ def hashed_counts(tokenized: DataFrame, num_buckets: int = 10000, keys: Sequence
                   tokens_col: str = "tokens") -> DataFrame:
     """``count`` of tokens per document and hash bucket; colliding terms add up."""
     keys = list(keys)
-    return (tokenized.select(*keys, F.explode(term_buckets(tokens_col, num_buckets)).alias("bucket"))
+    return (tokenized.select(*keys, F.explode_outer(term_buckets(tokens_col, num_buckets)).alias("bucket"))
+                     .where(F.col("bucket").isNotNull())
                      .groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -130,7 +133,7 @@ def top_terms_per(tokenized: DataFrame, by: str, k: int = 10, tokens_col: str =
     """The ``k`` commonest terms of every ``by`` group (null group left out),
     ties by term; the rank filter is applied before the shuffle."""
     counts = (tokenized.where(F.col(by).isNotNull())
-                       .select(by, F.explode(tokens_col).alias("term"))
+                       .select(by, F.explode_outer(tokens_col).alias("term")).where(F.col("term").isNotNull())
                        .groupBy(by, "term").agg(F.count(F.lit(1)).alias("occurrences")))
     w = Window.partitionBy(by).orderBy(F.desc("occurrences"), F.asc("term"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
