@@ -1,0 +1,73 @@
+"""LDA for one small corpus inside one task, for fitting many cohorts at once.
+
+Spark runs one task per cohort with ``applyInPandas``; each task fits its
+cohort's topics with batch variational Bayes (the same model MLlib's LDA
+fits: symmetric Dirichlet priors ``1/k`` on mixtures and topics).  Only
+cohorts below a size bound are fitted this way; larger ones go through the
+distributed MLlib fit.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function, by recurrence up to 6 and an asymptotic series."""
+    x = np.array(x, dtype=np.float64, copy=True)
+    out = np.zeros_like(x)
+    for _ in range(6):
+        small = x < 6.0
+        if not small.any():
+            break
+        out[small] -= 1.0 / x[small]
+        x[small] += 1.0
+    f = 1.0 / (x * x)
+    series = f * (1.0 / 12 - f * (1.0 / 120 - f * (1.0 / 252 - f * (1.0 / 240 - f / 132))))
+    return out + np.log(x) - 0.5 / x - series
+
+
+def _exp_e_log(dirichlet: np.ndarray) -> np.ndarray:
+    return np.exp(digamma(dirichlet) - digamma(dirichlet.sum(axis=-1, keepdims=True)))
+
+
+def infer(weights: np.ndarray, exp_e_log_beta: np.ndarray, alpha: float, rng: np.random.Generator,
+          inner: int = 50, tol: float = 1e-3):
+    """Variational document-topic parameters for every document at once.
+
+    Returns ``gamma`` (documents x topics) and the sufficient statistics
+    (topics x terms)."""
+    docs, k = weights.shape[0], exp_e_log_beta.shape[0]
+    gamma = rng.gamma(100.0, 1.0 / 100.0, (docs, k))
+    for _ in range(inner):
+        e_theta = _exp_e_log(gamma)
+        norm = e_theta @ exp_e_log_beta + 1e-100
+        new = alpha + e_theta * ((weights / norm) @ exp_e_log_beta.T)
+        done = np.mean(np.abs(new - gamma)) < tol
+        gamma = new
+        if done:
+            break
+    e_theta = _exp_e_log(gamma)
+    norm = e_theta @ exp_e_log_beta + 1e-100
+    stats = (e_theta.T @ (weights / norm)) * exp_e_log_beta
+    return gamma, stats
+
+
+def fit(weights: np.ndarray, k: int = 8, max_iter: int = 10, seed: int = 7):
+    """Fit topics on a documents x terms weight matrix.
+
+    Returns ``(topics, mixtures)``: topic-term distributions (rows sum to
+    1) and document mixtures (rows sum to 1; all zeros for an empty
+    document)."""
+    rng = np.random.default_rng(seed)
+    vocab = weights.shape[1]
+    alpha = eta = 1.0 / k
+    lam = rng.gamma(100.0, 1.0 / 100.0, (k, vocab))
+    for _ in range(max_iter):
+        _, stats = infer(weights, _exp_e_log(lam), alpha, rng)
+        lam = eta + stats
+    gamma, _ = infer(weights, _exp_e_log(lam), alpha, rng)
+    topics = lam / lam.sum(axis=1, keepdims=True)
+    mix = gamma / gamma.sum(axis=1, keepdims=True)
+    mix[weights.sum(axis=1) == 0] = 0.0
+    return topics, mix

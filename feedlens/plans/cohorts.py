@@ -21,3 +21,100 @@ def post_cohorts(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS)
     """Every 30-second batch of decoded posts with its cohort: the batch id
     that closed it (null while still pending) and the cohort's total."""
     return ops.cohorts(batch_counts(decoded_posts(spark, data_dir)), min_posts)
+
+
+COHORT_TOPICS = "post_id string, cohort_id bigint, subreddit string, topic_id int, topic_words string"
+# Cohorts with at most this many posts are fitted inside one task each; the
+# dense weight matrix of such a cohort stays below about 160 MB.
+GROUP_FIT_MAX_POSTS = 2000
+
+
+def _fit_cohort(k: int, n_terms: int, vocab_size: int, seed: int):
+    import numpy as np
+    import pandas as pd
+
+    from feedlens.operators import group_lda
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cohort_id = int(pdf["cohort_id"].iloc[0])
+        tokens = [list(t) if t is not None else [] for t in pdf["tokens"]]
+        counts: dict[str, int] = {}
+        for ts in tokens:
+            for t in ts:
+                counts[t] = counts.get(t, 0) + 1
+        vocab = sorted(counts, key=lambda t: (-counts[t], t))[:vocab_size]
+        first = pdf.sort_values(["msg_ts", "msg_partition", "msg_offset"]).drop_duplicates("id")
+        if not vocab:
+            return pd.DataFrame({"post_id": first["id"], "cohort_id": cohort_id, "subreddit": first["subreddit"],
+                                 "topic_id": 0, "topic_words": "unknown"})
+        index = {t: i for i, t in enumerate(vocab)}
+        tf = np.zeros((len(tokens), len(vocab)))
+        for d, ts in enumerate(tokens):
+            for t in ts:
+                j = index.get(t)
+                if j is not None:
+                    tf[d, j] += 1.0
+        docs = len(tokens)
+        df = (tf > 0).sum(axis=0)
+        idf = np.where(df >= 2, np.log((docs + 1.0) / (df + 1.0)), 0.0)
+        topics, mix = group_lda.fit(tf * idf, k=k, seed=seed)
+        words = [",".join(vocab[j] for j in np.argsort(-topics[z], kind="stable")[:n_terms]) for z in range(k)]
+        rows = pdf.reset_index(drop=True)
+        pick = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"]).drop_duplicates("id").index.to_numpy()
+        dominant = mix[pick].argmax(axis=1)
+        return pd.DataFrame({"post_id": rows.loc[pick, "id"].to_numpy(), "cohort_id": cohort_id,
+                             "subreddit": rows.loc[pick, "subreddit"].to_numpy(),
+                             "topic_id": dominant.astype("int32"),
+                             "topic_words": [words[z] for z in dominant]})
+
+    return run
+
+
+def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS,
+                          group_fit_max_posts: int = GROUP_FIT_MAX_POSTS) -> DataFrame:
+    """A fresh eight-topic model per closed cohort of posts, and every
+    accepted post id's assignment from the earliest cohort holding it.
+
+    Cohorts are fitted in parallel, one task per cohort; a cohort larger
+    than ``group_fit_max_posts`` is fitted with the distributed MLlib job
+    instead, so no task ever holds an unbounded cohort."""
+    from feedlens.operators import posts as post_ops
+    from feedlens.operators import terms as term_ops
+    from feedlens.operators import topics as topic_ops
+    from feedlens.operators.messages import first_by_key
+    from feedlens.plans.topics import assign_topics
+    from feedlens.sources.tables import read_table
+
+    posts = decoded_posts(spark, data_dir)
+    gate = topic_ops.stored(ops.cohorts(batch_counts(posts), min_posts).where(F.col("cohort_id").isNotNull()))
+    accepted = post_ops.accepted(posts).withColumn("batch_id", batch_id("msg_ts"))
+    tokenized = term_ops.tokenize(accepted, read_table(spark, data_dir, "stop_words"))
+    members = tokenized.join(gate.select("batch_id", "cohort_id", "cohort_posts"), "batch_id").select(
+        "cohort_id", "cohort_posts", "msg_partition", "msg_offset", "msg_ts", "id", "subreddit", "tokens")
+    # Each cohort is CPU-heavy but small in bytes, so spread cohorts over all
+    # cores explicitly rather than letting size-based coalescing merge them.
+    slots = spark.sparkContext.defaultParallelism * 2
+    small = (members.where(F.col("cohort_posts") <= group_fit_max_posts).drop("cohort_posts")
+                    .repartition(slots, "cohort_id")
+                    .groupBy("cohort_id")
+                    .applyInPandas(_fit_cohort(topic_ops.K, topic_ops.N_TERMS, topic_ops.VOCAB_SIZE, topic_ops.SEED),
+                                   COHORT_TOPICS))
+    parts = [small]
+    large = [r["cohort_id"] for r in gate.where(F.col("cohort_posts") > group_fit_max_posts)
+                                         .select("cohort_id").distinct().collect()]
+    for cid in large:
+        cohort = members.where(F.col("cohort_id") == cid).drop("cohort_posts")
+        if cohort.where(F.size("tokens") > 0).limit(1).count() == 0:
+            firsts = first_by_key(cohort, "id", post_ops.ARRIVAL, ["subreddit"])
+            parts.append(firsts.select(F.col("id").alias("post_id"), F.lit(cid).cast("bigint").alias("cohort_id"),
+                                       "subreddit", F.lit(0).alias("topic_id"), F.lit("unknown").alias("topic_words")))
+            continue
+        assigned = assign_topics(topic_ops.stored(cohort))
+        parts.append(assigned.select("post_id", F.lit(cid).cast("bigint").alias("cohort_id"), "subreddit",
+                                     "topic_id", "topic_words"))
+    everything = parts[0]
+    for p in parts[1:]:
+        everything = everything.unionByName(p)
+    earliest = everything.groupBy("post_id").agg(
+        F.min_by(F.struct("cohort_id", "subreddit", "topic_id", "topic_words"), F.col("cohort_id")).alias("a"))
+    return earliest.select("post_id", "a.cohort_id", "a.subreddit", "a.topic_id", "a.topic_words")
