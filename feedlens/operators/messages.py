@@ -38,18 +38,19 @@ def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
                     .withColumn("parsed", is_json_object(value_col, F.col("_json"))))
 
 
-def _decoded(messages: DataFrame, fields: list) -> DataFrame:
+def _decoded(messages: DataFrame, fields: list, dedupe: bool = True) -> DataFrame:
     """Parse every distinct message once and add the typed ``fields``.
 
     The fields are produced by a generator over a one-element array, which
     Catalyst cannot push filters through, so a later filter on a field never
-    re-parses the message text."""
-    p = with_parsed(distinct_messages(messages))
+    re-parses the message text.  ``dedupe=False`` leaves removing landed
+    copies to the caller (streams do it with checkpointed state)."""
+    p = with_parsed(distinct_messages(messages) if dedupe else messages)
     typed = F.inline(F.array(F.struct(*fields)))
     return p.select("msg_partition", "msg_offset", "msg_ts", typed)
 
 
-def decode_posts(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
+def decode_posts(messages: DataFrame, keep_rejected: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed posts from landed post messages.
 
     Keeps messages that are one JSON object with a non-null string ``text``
@@ -68,7 +69,7 @@ def decode_posts(messages: DataFrame, keep_rejected: bool = False) -> DataFrame:
         json_integer(j, "score", "int").alias("score"),
         json_string(j, "text").alias("text"),
         json_string(j, "ingested_at").alias("ingested_at"),
-    ])
+    ], dedupe)
     if keep_rejected:
         return out.withColumn("readable", F.col("parsed") & F.col("text").isNotNull()).drop("parsed")
     return out.where(F.col("parsed") & F.col("text").isNotNull()).drop("parsed")
@@ -78,7 +79,7 @@ POST_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "id", "subreddit", "tit
                 "score", "text", "ingested_at"]
 
 
-def decode_story_messages(messages: DataFrame) -> DataFrame:
+def decode_story_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed story messages with a ``parsed`` flag.
 
     Every distinct message gives a row; ``parsed`` is false, and every field
@@ -94,7 +95,7 @@ def decode_story_messages(messages: DataFrame) -> DataFrame:
         json_integer(j, "score", "int").alias("score"),
         json_integer(j, "timestamp", "bigint").alias("timestamp"),
         json_string(j, "text").alias("text"),
-    ])
+    ], dedupe)
 
 
 def first_by_key(df: DataFrame, key: str | list[str], order_by: list[str], columns: list[str] | None = None) -> DataFrame:
