@@ -72,23 +72,26 @@ def cohorts(batches: DataFrame, min_posts: int = 50) -> DataFrame:
     """
     spark = batches.sparkSession
     idx = stored(dense_prefix(batches.select("batch_id", "posts")))
-    n = idx.count()
+    n, total = idx.agg(F.count(F.lit(1)), F.max("cum")).first()
     if n == 0:
         return spark.createDataFrame([], "batch_id bigint, posts bigint, cohort_id bigint, cohort_posts bigint")
     close = stored(_closing_index(idx, min_posts))
     # next start: e + 1 for a closed cohort; n (the end) otherwise.
     level = close.select("i", F.when(F.col("e").isNotNull(), F.col("e") + 1).otherwise(F.lit(n)).alias("to"))
-    level = stored(level.unionByName(spark.createDataFrame([(n, n)], "i bigint, to bigint")))
-    levels = [level]
-    for _ in range(max(1, math.ceil(math.log2(n + 1)))):
-        if levels[-1].where(F.col("i") == 0).first()["to"] >= n:
-            break
+    levels = [stored(level.unionByName(spark.createDataFrame([(n, n)], "i bigint, to bigint")))]
+    # The chain from the first batch has at most total // min_posts + 1 starts,
+    # so that many doubling levels reach its end.  Each level is written out:
+    # it joins the previous one with itself, and an uncut lineage would double.
+    steps = total // min_posts + 1
+    while 2 ** len(levels) <= steps:
         a, b = levels[-1].alias("a"), levels[-1].alias("b")
         levels.append(stored(a.join(b, F.col("a.to") == F.col("b.i")).select(F.col("a.i"), F.col("b.to"))))
     starts = spark.createDataFrame([(0,)], "i bigint")
+    kept = []
     for lv in reversed(levels):
         step = starts.join(lv, "i").select(F.col("to").alias("i"))
-        starts = stored(starts.unionByName(step).where(F.col("i") < n).distinct())
+        starts = starts.unionByName(step).where(F.col("i") < n).distinct().persist()
+        kept.append(starts)
     # Expand every start to the batches of its cohort.
     spans = (starts.join(close, "i")
                    .select(F.col("i").alias("s"), "e",
@@ -100,4 +103,7 @@ def cohorts(batches: DataFrame, min_posts: int = 50) -> DataFrame:
     out = (member.join(idx, "i").join(ends, "e", "left").join(first, "s")
                  .select("batch_id", "posts", F.col("cohort_id"),
                          (F.coalesce(F.col("end_cum"), tail_cum) - F.col("start_base")).alias("cohort_posts")))
-    return out
+    result = stored(out)
+    for frame in kept:
+        frame.unpersist()
+    return result
