@@ -9,11 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "feedlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app_name: str = "feedlens", cores: str = "*", shuffle_partitions: int = 8,
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session with the settings the library assumes (UTC, AQE, no UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

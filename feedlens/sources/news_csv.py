@@ -15,8 +15,13 @@ from feedlens import schemas
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 _WRITE = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
           "emptyValue": '""', "nullValue": ""}
+# On read, an unquoted empty field is null and a quoted one ("") is the empty
+# string.  Spark compares every field with ``nullValue``; a marker that never
+# occurs in text keeps the two apart, since the parser itself already gives
+# unquoted empty fields the null marker.
+_NULL_MARK = "\u0000null\u0000"
 _READ = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-         "mode": "PERMISSIVE"}
+         "mode": "PERMISSIVE", "nullValue": _NULL_MARK, "emptyValue": ""}
 
 
 def read_raw_news(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
