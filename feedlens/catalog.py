@@ -57,6 +57,7 @@ REPORTS = {
     "top_entities_per_subreddit": entities.top_entities_per_subreddit,
     "entity_mentions_by_day": entities.entity_mentions_by_day,
     "unpack_entity_strings": entities.unpack_entity_strings,
+    "extract_post_entities_model": entities.extract_post_entities_model,
     # topics
     "fit_post_topics": topics.fit_post_topics,
     "post_topic_mixtures": topics.post_topic_mixtures,

@@ -86,12 +86,12 @@ def cohorts(batches: DataFrame, min_posts: int = 50) -> DataFrame:
     while 2 ** len(levels) <= steps:
         a, b = levels[-1].alias("a"), levels[-1].alias("b")
         levels.append(stored(a.join(b, F.col("a.to") == F.col("b.i")).select(F.col("a.i"), F.col("b.to"))))
+    # Each round reads the previous set twice, so it is written out too: a
+    # cached frame would still carry a plan that doubles every round.
     starts = spark.createDataFrame([(0,)], "i bigint")
-    kept = []
     for lv in reversed(levels):
         step = starts.join(lv, "i").select(F.col("to").alias("i"))
-        starts = starts.unionByName(step).where(F.col("i") < n).distinct().persist()
-        kept.append(starts)
+        starts = stored(starts.unionByName(step).where(F.col("i") < n).distinct())
     # Expand every start to the batches of its cohort.
     spans = (starts.join(close, "i")
                    .select(F.col("i").alias("s"), "e",
@@ -103,7 +103,4 @@ def cohorts(batches: DataFrame, min_posts: int = 50) -> DataFrame:
     out = (member.join(idx, "i").join(ends, "e", "left").join(first, "s")
                  .select("batch_id", "posts", F.col("cohort_id"),
                          (F.coalesce(F.col("end_cum"), tail_cum) - F.col("start_base")).alias("cohort_posts")))
-    result = stored(out)
-    for frame in kept:
-        frame.unpersist()
-    return result
+    return out
