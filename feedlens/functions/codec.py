@@ -76,3 +76,21 @@ def unpack_entity(packed: Column | str) -> Column:
         F.size(parts) == 2,
         F.struct(parts.getItem(0).alias("entity_text"), parts.getItem(1).alias("entity_label")),
     )
+
+
+def decode_message(value: Column | str, schema) -> Column:
+    """Bytes or text to a struct with Spark's permissive JSON reading: broken
+    JSON gives a struct of nulls, and a field that does not fit its type is
+    null while the others are kept.  Select ``"data.*"`` to flatten."""
+    return F.from_json(_col(value).cast("string"), schema)
+
+
+def pack_entities(mentions: Column | str) -> Column:
+    """An array of ``struct(entity_text, entity_label)`` as ``text::LABEL`` strings."""
+    return F.transform(_col(mentions), lambda m: F.concat_ws("::", m["entity_text"], m["entity_label"]))
+
+
+def unpack_entities(packed: Column | str) -> Column:
+    """An array of ``text::LABEL`` strings back to mention structs, dropping
+    strings that do not split into exactly two parts."""
+    return F.filter(F.transform(_col(packed), lambda s: unpack_entity(s)), lambda m: m.isNotNull())

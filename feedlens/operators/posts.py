@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.schemas import POST_ID_MAX, SUBREDDIT_MAX
+from feedlens.schemas import ENTITY_LABEL_MAX, POST_ID_MAX, SUBREDDIT_MAX
 
 ARRIVAL = ["msg_ts", "msg_partition", "msg_offset"]
 
@@ -26,6 +26,20 @@ def reject_reason(id_col: str = "id", subreddit_col: str = "subreddit",
              .when(F.char_length(sub) > subreddit_max, F.lit("subreddit too long")))
 
 
+def require_text(posts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Drop posts without text; the empty string is kept."""
+    return posts.where(F.col(text_col).isNotNull())
+
+
+def entity_reject_reason(post_id_col: str = "post_id", label_col: str = "entity_label",
+                         id_max: int = POST_ID_MAX, label_max: int = ENTITY_LABEL_MAX) -> Column:
+    """The first entity-table constraint a mention row breaks, or null."""
+    pid, label = F.col(post_id_col), F.col(label_col)
+    return (F.when(pid.isNull(), F.lit("post_id null"))
+             .when(F.char_length(pid) > id_max, F.lit("post_id too long"))
+             .when(F.char_length(label) > label_max, F.lit("entity_label too long")))
+
+
 def validate_rows(posts: DataFrame) -> DataFrame:
     """Add ``reject_reason``; null means the row fits the result tables."""
     return posts.withColumn("reject_reason", reject_reason())

@@ -73,6 +73,20 @@ def tokenize(posts: DataFrame, stop_words: DataFrame | Sequence[str] | None, tex
     return df.withColumn("tokens", drop_listed(F.col("tokens"), words))
 
 
+def spark_english_stop_words() -> list[str]:
+    """MLlib's default English stop-word list."""
+    from pyspark.ml.feature import StopWordsRemover
+
+    return list(StopWordsRemover.loadDefaultStopWords("english"))
+
+
+def remove_stopwords(df: DataFrame, stopwords: Sequence[str] | None = None, tokens_col: str = "tokens") -> DataFrame:
+    """Remove stop words from a token array, keeping order and repeats;
+    MLlib's default English list when none is given."""
+    words = spark_english_stop_words() if stopwords is None else list(stopwords)
+    return df.withColumn(tokens_col, drop_listed(F.col(tokens_col), words))
+
+
 def term_counts(tokenized: DataFrame, keys: Sequence[str] = DOC, tokens_col: str = "tokens") -> DataFrame:
     """``count`` of every distinct term in every document."""
     keys = list(keys)
