@@ -22,6 +22,7 @@ REPORTS = {
     "headline_sentiment_by_day": headlines.headline_sentiment_by_day,
     "keyword_trend_by_day": headlines.keyword_trend_by_day,
     "approx_top_headline_keywords": headlines.approx_top_headline_keywords,
+    "headline_domain_counts": headlines.headline_domain_counts,
     # posts
     "decode_post_messages": posts.decode_post_messages,
     "validate_post_rows": posts.validate_post_rows,

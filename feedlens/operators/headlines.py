@@ -155,3 +155,22 @@ def keyword_trend_by_day(news: DataFrame, k: int = 5, time_col: str = "time") ->
     """The ``k`` commonest keywords of each dated day."""
     dated = with_day(news, time_col).where(F.col("day").isNotNull())
     return top_keywords_per(dated, "day", k)
+
+
+# Host of a link: the authority after the scheme, without user info or port.
+_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def link_host(url_col: str = "url"):
+    """Lower-cased host of a link; null when the link is null or has none."""
+    host = F.lower(F.regexp_extract(F.col(url_col), _HOST, 1))
+    return F.when(host != "", host)
+
+
+def domain_counts(news: DataFrame) -> DataFrame:
+    """Lines and sentiment mix per link host (null host a group of its own)."""
+    return (news.groupBy(link_host().alias("host"))
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.count_if(F.col("sentiment") == "positive").alias("positive"),
+                     F.count_if(F.col("sentiment") == "negative").alias("negative"),
+                     F.count_if(F.col("sentiment") == "neutral").alias("neutral")))

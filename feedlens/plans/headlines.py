@@ -101,3 +101,8 @@ def approx_top_headline_keywords(spark: SparkSession, data_dir: str, support: fl
     words = ops.keyword_occurrences(processed_headlines(spark, data_dir), order_col=None)
     hits = heavy_hitters(words, "keyword", support, error)
     return hits.select("keyword", F.col("estimate").alias("approx_count"))
+
+
+def headline_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines and their sentiment mix per link host."""
+    return ops.domain_counts(processed_headlines(spark, data_dir))
