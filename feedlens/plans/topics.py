@@ -29,12 +29,16 @@ class TopicFit:
 
 
 def fit_topics(tokenized: DataFrame, keys=DOC, k: int = ops.K, n_terms: int = ops.N_TERMS,
-               vocab_size: int = ops.VOCAB_SIZE, seed: int = ops.SEED) -> TopicFit:
+               vocab_size: int = ops.VOCAB_SIZE, seed: int = ops.SEED, stored: bool = False) -> TopicFit:
     """Vocabulary, TF-IDF, LDA and topic descriptions for one corpus.
 
-    Only the vocabulary (at most ``vocab_size`` terms) and the fitted model
-    reach the driver."""
+    The tokenized corpus is written to the checkpoint folder once (unless
+    ``stored`` says it already is), so the vocabulary pass and the feature
+    pass do not both decode and tokenise the messages.  Only the vocabulary
+    (at most ``vocab_size`` terms) and the fitted model reach the driver."""
     keys = list(keys)
+    if not stored:
+        tokenized = ops.stored(tokenized.select(*keys, "tokens"))
     vocab = term_ops.vocabulary(term_ops.term_counts(tokenized, keys), vocab_size)
     terms = [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
     features = ops.stored(ops.vocabulary_features(tokenized.select(*keys, "tokens"), terms))
@@ -64,7 +68,9 @@ def post_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_topics(tokenized: DataFrame, fit: TopicFit | None = None) -> DataFrame:
     """Topic table rows for accepted posts: one per post id, from its first
     version, with the dominant topic and that topic's words."""
-    fit = fit or fit_topics(tokenized)
+    if fit is None:
+        tokenized = ops.stored(tokenized.select(*DOC, "id", "subreddit", "msg_ts", "tokens"))
+        fit = fit_topics(tokenized, stored=True)
     first = msg.first_by_key(tokenized.select("id", "subreddit", *DOC, "msg_ts"), "id",
                              post_ops.ARRIVAL, ["subreddit", *DOC])
     firsts = fit.features.join(first, DOC, "inner")
