@@ -16,4 +16,13 @@ Layout
 ``streaming``  restartable Structured Streaming jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs inside Spark tasks (hash buckets, sketches, cohort
+# fits, stateful stream operators) is shipped with the task by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

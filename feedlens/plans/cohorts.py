@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import cohorts as ops
+from feedlens.operators import group_lda
 from feedlens.operators.posts import batch_id
 from feedlens.plans.posts import decoded_posts
 
@@ -33,7 +34,7 @@ def _fit_cohort(k: int, n_terms: int, vocab_size: int, seed: int):
     import numpy as np
     import pandas as pd
 
-    from feedlens.operators import group_lda
+    fit_lda = group_lda.fit
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         cohort_id = int(pdf["cohort_id"].iloc[0])
@@ -57,7 +58,7 @@ def _fit_cohort(k: int, n_terms: int, vocab_size: int, seed: int):
         docs = len(tokens)
         df = (tf > 0).sum(axis=0)
         idf = np.where(df >= 2, np.log((docs + 1.0) / (df + 1.0)), 0.0)
-        topics, mix = group_lda.fit(tf * idf, k=k, seed=seed)
+        topics, mix = fit_lda(tf * idf, k=k, seed=seed)
         words = [",".join(vocab[j] for j in np.argsort(-topics[z], kind="stable")[:n_terms]) for z in range(k)]
         rows = pdf.reset_index(drop=True)
         pick = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"]).drop_duplicates("id").index.to_numpy()
