@@ -16,12 +16,13 @@ def main(argv=None) -> None:
     parser.add_argument("report", choices=sorted(REPORTS))
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--replace", action="store_true", help="replace existing output at --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     spark = local_session()
     df = REPORTS[args.report](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=80)
 

@@ -74,7 +74,7 @@ def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write processed headlines as headered CSV and read them back."""
-    path = work_folder(spark, "processed-news")
+    path = work_folder(spark, "processed-news") + "/csv"
     write_processed_news(processed_headlines(spark, data_dir), path)
     return read_processed_news(spark, path)
 
@@ -83,7 +83,7 @@ def serve_headline_records(spark: SparkSession, data_dir: str, records_path: str
     """Processed headlines as the API serves them: read from the processed
     CSV, every missing value shown as ``""``.  With ``records_path`` the
     records are also written there as JSON lines."""
-    path = work_folder(spark, "processed-news")
+    path = work_folder(spark, "processed-news") + "/csv"
     write_processed_news(processed_headlines(spark, data_dir), path)
     served = fill_blanks(read_processed_news(spark, path), PROCESSED_COLUMNS[1:])
     if records_path:

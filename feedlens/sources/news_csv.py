@@ -41,9 +41,11 @@ def append_raw_news(df: DataFrame, path: str) -> None:
        .csv(path, header=False))
 
 
-def write_processed_news(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with processed headlines as CSV with a header."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path, header=True)
+def write_processed_news(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write processed headlines as CSV with a header.  Earlier output at
+    ``path`` is replaced only when ``replace`` is set; otherwise an existing
+    path is an error."""
+    df.write.mode("overwrite" if replace else "errorifexists").options(**_WRITE).csv(path, header=True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

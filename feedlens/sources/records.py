@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_records(df: DataFrame, path: str) -> None:
-    """Write every row as one JSON object per line, null fields included."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_records(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write every row as one JSON object per line, null fields included;
+    existing output is replaced only when ``replace`` is set."""
+    df.write.mode("overwrite" if replace else "errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType, array_per_file: bool = False) -> DataFrame:

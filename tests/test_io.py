@@ -80,3 +80,14 @@ def test_merge_keeps_stored_rows_and_first_candidate(spark):
     merged = merge_new_topics(stored, cand).drop("inserted")
     again = {r.post_id: r.inserted for r in merge_new_topics(merged, cand).collect()}
     assert again == {"a": False, "b": False}
+
+
+def test_writers_replace_only_when_asked(spark, tmp_folder):
+    from pyspark.errors import AnalysisException
+
+    df = processed(spark)
+    write_processed_news(df, tmp_folder + "/p")
+    with pytest.raises(AnalysisException):
+        write_processed_news(df, tmp_folder + "/p")
+    write_processed_news(df.where("line_no < 3"), tmp_folder + "/p", replace=True)
+    assert read_processed_news(spark, tmp_folder + "/p").count() == 3
