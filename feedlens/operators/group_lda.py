@@ -31,43 +31,64 @@ def _exp_e_log(dirichlet: np.ndarray) -> np.ndarray:
     return np.exp(digamma(dirichlet) - digamma(dirichlet.sum(axis=-1, keepdims=True)))
 
 
-def infer(weights: np.ndarray, exp_e_log_beta: np.ndarray, alpha: float, rng: np.random.Generator,
-          inner: int = 50, tol: float = 1e-3):
+def infer(docs: int, d_idx: np.ndarray, w_idx: np.ndarray, weights: np.ndarray, exp_e_log_beta: np.ndarray,
+          alpha: float, rng: np.random.Generator, inner: int = 50, tol: float = 1e-3):
     """Variational document-topic parameters for every document at once.
 
-    Returns ``gamma`` (documents x topics) and the sufficient statistics
-    (topics x terms)."""
-    docs, k = weights.shape[0], exp_e_log_beta.shape[0]
+    The corpus is sparse: entry ``n`` says document ``d_idx[n]`` holds term
+    ``w_idx[n]`` with ``weights[n]``.  Returns ``gamma`` (documents x topics)
+    and the sufficient statistics (topics x terms)."""
+    k, vocab = exp_e_log_beta.shape
     gamma = rng.gamma(100.0, 1.0 / 100.0, (docs, k))
+    beta_at = exp_e_log_beta[:, w_idx].T            # entries x topics
+
+    def per_doc(values: np.ndarray) -> np.ndarray:
+        out = np.empty((docs, k))
+        for z in range(k):
+            out[:, z] = np.bincount(d_idx, weights=values[:, z], minlength=docs)
+        return out
+
     for _ in range(inner):
         e_theta = _exp_e_log(gamma)
-        norm = e_theta @ exp_e_log_beta + 1e-100
-        new = alpha + e_theta * ((weights / norm) @ exp_e_log_beta.T)
+        norm = np.einsum("nk,nk->n", e_theta[d_idx], beta_at) + 1e-100
+        new = alpha + e_theta * per_doc(beta_at * (weights / norm)[:, None])
         done = np.mean(np.abs(new - gamma)) < tol
         gamma = new
         if done:
             break
     e_theta = _exp_e_log(gamma)
-    norm = e_theta @ exp_e_log_beta + 1e-100
-    stats = (e_theta.T @ (weights / norm)) * exp_e_log_beta
-    return gamma, stats
+    norm = np.einsum("nk,nk->n", e_theta[d_idx], beta_at) + 1e-100
+    contrib = e_theta[d_idx] * (weights / norm)[:, None]
+    stats = np.empty((k, vocab))
+    for z in range(k):
+        stats[z] = np.bincount(w_idx, weights=contrib[:, z], minlength=vocab)
+    return gamma, stats * exp_e_log_beta
 
 
-def fit(weights: np.ndarray, k: int = 8, max_iter: int = 10, seed: int = 7):
-    """Fit topics on a documents x terms weight matrix.
+def fit_sparse(docs: int, vocab: int, d_idx: np.ndarray, w_idx: np.ndarray, weights: np.ndarray,
+               k: int = 8, max_iter: int = 10, seed: int = 7):
+    """Fit topics on a sparse documents x terms weight matrix.
 
     Returns ``(topics, mixtures)``: topic-term distributions (rows sum to
-    1) and document mixtures (rows sum to 1; all zeros for an empty
-    document)."""
+    1) and document mixtures (rows sum to 1; all zeros for a document with
+    no weight).  Memory grows with the non-zero entries, not with
+    documents x vocabulary."""
     rng = np.random.default_rng(seed)
-    vocab = weights.shape[1]
     alpha = eta = 1.0 / k
     lam = rng.gamma(100.0, 1.0 / 100.0, (k, vocab))
     for _ in range(max_iter):
-        _, stats = infer(weights, _exp_e_log(lam), alpha, rng)
+        _, stats = infer(docs, d_idx, w_idx, weights, _exp_e_log(lam), alpha, rng)
         lam = eta + stats
-    gamma, _ = infer(weights, _exp_e_log(lam), alpha, rng)
+    gamma, _ = infer(docs, d_idx, w_idx, weights, _exp_e_log(lam), alpha, rng)
     topics = lam / lam.sum(axis=1, keepdims=True)
     mix = gamma / gamma.sum(axis=1, keepdims=True)
-    mix[weights.sum(axis=1) == 0] = 0.0
+    has_weight = np.bincount(d_idx, weights=weights, minlength=docs) > 0
+    mix[~has_weight] = 0.0
     return topics, mix
+
+
+def fit(weights: np.ndarray, k: int = 8, max_iter: int = 10, seed: int = 7):
+    """:func:`fit_sparse` on a dense documents x terms weight matrix."""
+    d_idx, w_idx = np.nonzero(weights)
+    return fit_sparse(weights.shape[0], weights.shape[1], d_idx, w_idx, weights[d_idx, w_idx],
+                      k=k, max_iter=max_iter, seed=seed)

@@ -25,43 +25,48 @@ def post_cohorts(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS)
 
 
 COHORT_TOPICS = "post_id string, cohort_id bigint, subreddit string, topic_id int, topic_words string"
-# Cohorts with at most this many posts are fitted inside one task each; the
-# dense weight matrix of such a cohort stays below about 160 MB.
-GROUP_FIT_MAX_POSTS = 2000
+# Cohorts with at most this many posts are fitted inside one task each.  The
+# fit keeps its weights sparse, so memory follows the cohort's (post, term)
+# pairs: about 5 million pairs and a few hundred MB at this bound.
+GROUP_FIT_MAX_POSTS = 50_000
 
 
 def _fit_cohort(k: int, n_terms: int, vocab_size: int, seed: int):
     import numpy as np
     import pandas as pd
 
-    fit_lda = group_lda.fit
+    fit_lda = group_lda.fit_sparse
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         cohort_id = int(pdf["cohort_id"].iloc[0])
-        tokens = [list(t) if t is not None else [] for t in pdf["tokens"]]
-        counts: dict[str, int] = {}
-        for ts in tokens:
-            for t in ts:
-                counts[t] = counts.get(t, 0) + 1
-        vocab = sorted(counts, key=lambda t: (-counts[t], t))[:vocab_size]
-        first = pdf.sort_values(["msg_ts", "msg_partition", "msg_offset"]).drop_duplicates("id")
-        if not vocab:
-            return pd.DataFrame({"post_id": first["id"], "cohort_id": cohort_id, "subreddit": first["subreddit"],
-                                 "topic_id": 0, "topic_words": "unknown"})
-        index = {t: i for i, t in enumerate(vocab)}
-        tf = np.zeros((len(tokens), len(vocab)))
-        for d, ts in enumerate(tokens):
-            for t in ts:
-                j = index.get(t)
-                if j is not None:
-                    tf[d, j] += 1.0
+        rows = pdf.reset_index(drop=True)
+        pick = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"], kind="stable") \
+                   .drop_duplicates("id").index.to_numpy()
+        tokens = [list(t) if t is not None else [] for t in rows["tokens"]]
+        lengths = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=len(tokens))
+        flat = pd.Series([t for ts in tokens for t in ts], dtype=object)
+        if flat.empty:
+            return pd.DataFrame({"post_id": rows.loc[pick, "id"].to_numpy(), "cohort_id": cohort_id,
+                                 "subreddit": rows.loc[pick, "subreddit"].to_numpy(),
+                                 "topic_id": np.zeros(len(pick), dtype="int32"), "topic_words": "unknown"})
+        codes, uniques = pd.factorize(flat)
+        occurrences = np.bincount(codes)
+        order = sorted(range(len(uniques)), key=lambda j: (-occurrences[j], uniques[j]))[:vocab_size]
+        vocab = [uniques[j] for j in order]
+        position = np.full(len(uniques), -1, dtype=np.int64)
+        position[order] = np.arange(len(order))
         docs = len(tokens)
-        df = (tf > 0).sum(axis=0)
+        doc_of = np.repeat(np.arange(docs), lengths)
+        term = position[codes]
+        keep = term >= 0
+        pair, tf = np.unique(doc_of[keep] * len(vocab) + term[keep], return_counts=True)
+        d_idx, w_idx = pair // len(vocab), pair % len(vocab)
+        df = np.bincount(w_idx, minlength=len(vocab))
         idf = np.where(df >= 2, np.log((docs + 1.0) / (df + 1.0)), 0.0)
-        topics, mix = fit_lda(tf * idf, k=k, seed=seed)
+        weights = tf * idf[w_idx]
+        nz = weights > 0
+        topics, mix = fit_lda(docs, len(vocab), d_idx[nz], w_idx[nz], weights[nz], k=k, seed=seed)
         words = [",".join(vocab[j] for j in np.argsort(-topics[z], kind="stable")[:n_terms]) for z in range(k)]
-        rows = pdf.reset_index(drop=True)
-        pick = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"]).drop_duplicates("id").index.to_numpy()
         dominant = mix[pick].argmax(axis=1)
         return pd.DataFrame({"post_id": rows.loc[pick, "id"].to_numpy(), "cohort_id": cohort_id,
                              "subreddit": rows.loc[pick, "subreddit"].to_numpy(),
