@@ -20,8 +20,6 @@ sequential, so it is computed here without a single-task scan:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

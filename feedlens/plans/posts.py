@@ -4,7 +4,6 @@ history, per-subreddit counts and micro-batch sizes."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.operators import messages as msg
 from feedlens.operators import posts as ops

@@ -4,7 +4,6 @@ decoding the story topic and fetch monitoring."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.operators import messages as msg
 from feedlens.operators import stories as ops

@@ -1,9 +1,6 @@
 """Column functions on invented edge cases."""
 
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.functions.codec import pack_entity, unpack_entity
 from feedlens.functions.hashing import bucket_of

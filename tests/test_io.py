@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.sources.news_csv import append_raw_news, fill_blanks, read_processed_news, read_raw_news, write_processed_news

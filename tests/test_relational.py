@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.functions.codec import decode_message, pack_entities, unpack_entities

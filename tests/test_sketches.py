@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from feedlens.operators.sketches import count_min_estimates, heavy_hitters, misra_gries
 
