@@ -25,9 +25,13 @@ POSITION = ["msg_partition", "msg_offset"]
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(msg_partition, msg_offset)``.
 
-    Rows sharing a position are whole copies, so a distinct over the four
-    landed columns removes them with a hash aggregate (no sort)."""
-    return messages.select("msg_partition", "msg_offset", "msg_ts", "value").distinct()
+    Rows sharing a position are whole copies, so any one of them stands for
+    the message.  Grouping by the position alone leaves the messages
+    hash-partitioned by it, so later per-message work (word offsets, the
+    per-post grouping of entity candidates, first-version picks keyed by
+    position) reuses this shuffle instead of starting another."""
+    return (messages.groupBy(*POSITION)
+                    .agg(F.first("msg_ts").alias("msg_ts"), F.first("value").alias("value")))
 
 
 def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
