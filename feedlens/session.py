@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import os
+import sys
 import tempfile
+import types
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "feedlens", cores: str = "*", shuffle_partitions: int = 8,
@@ -44,7 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="feedlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -58,9 +60,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    """The path of a new, unique folder below the checkpoint root for one run of
+    a job.  Whatever writes there first creates it."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back: later steps
+    start from the files, also after executors are lost."""
+    path = f"{work_folder(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def per_worker(key: tuple, make: Callable[[], Any]) -> Any:
+    """``make()`` once per Python worker process; later tasks in the same worker
+    get the same object.  (Task code is shipped by value, so a module global
+    would start afresh with every task.)"""
+    kept = sys.modules.setdefault("feedlens_worker_state", types.ModuleType("feedlens_worker_state")).__dict__
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
