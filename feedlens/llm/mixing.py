@@ -103,4 +103,4 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (mixed.withColumn("taken", F.size("positions") * F.col("size"))
             .withColumn("position", F.get("positions", F.lit(0)))
             .select("doc_id", "size", "source_size", "target", "taken", "position", "positions")
-            .orderBy("position"))
+            .orderBy("position", "doc_id"))
