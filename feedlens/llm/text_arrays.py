@@ -81,9 +81,9 @@ class Chunk:
         return total[self.edges[1:]] - total[self.edges[:-1]]
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The column in order, in pieces of whole rows of about ``limit`` bytes; a
-    longer text is a piece of its own."""
+def chunks(column: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[Chunk]:
+    """The column in order, in pieces of whole rows, at most ``rows``, of about
+    ``limit`` bytes; a longer text is a piece of its own."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -92,7 +92,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
-        stop = min(stop, len(column))
+        stop = min(stop, len(column), row + rows)
         yield Chunk(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], row)
         row = stop
 
