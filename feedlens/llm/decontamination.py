@@ -67,15 +67,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     text = docs.select(F.md5("text").alias("text_key"), "text").where("text is not null")
     found = text.select("text_key", F.explode(let(words(F.col("text")), lambda w: F.array_distinct(F.flatten(prints(w))))).alias("print"))
-    suspects = stored(found.join(windows.select("print").distinct(), "print", "left_semi").select("text_key").distinct(), "suspects")
+    suspects = stored(found.join(windows.select("print").distinct(), "print", "left_semi")
+                      .groupBy("text_key").agg(F.collect_set("print").alias("found")), "suspects")
 
-    again = text.join(suspects, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", words(F.col("text")).alias("w"))
+    again = text.join(suspects, "text_key").dropDuplicates(["text_key"]).select("text_key", "found", words(F.col("text")).alias("w"))
     lengths = F.array(*[F.lit(n) for n in [WINDOW, *short]])
     placed = (again.withColumn("p", let(F.col("w"), prints))
-              .select("text_key", "w", F.posexplode("p").alias("kind", "p"))
-              .select("text_key", "w", F.get(lengths, F.col("kind")).alias("length"), F.posexplode("p").alias("at", "print")))
-    same = placed.join(windows, ["print", "length"]).where(F.slice("w", F.col("at") + 1, F.col("length")) == F.col("window"))
-    hits = same.select("text_key", "at", "length", "items")
+              .select("text_key", "found", "w", F.posexplode("p").alias("kind", "p"))
+              .select("text_key", "found", "w", F.get(lengths, F.col("kind")).alias("length"), F.posexplode("p").alias("at", "print"))
+              .where(F.array_contains("found", F.col("print")))
+              .select("text_key", "at", "length", "print", F.slice("w", F.col("at") + 1, F.col("length")).alias("window")))
+    hits = placed.join(windows, ["print", "length", "window"]).select("text_key", "at", "length", "items")
     covered = (hits.select("text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("word"))
                .distinct().groupBy("text_key").agg(F.count("*").alias("n_hit")))
     items = (hits.select("text_key", F.explode("items").alias("item")).distinct()

@@ -26,7 +26,7 @@ from feedlens.sources.tables import read_table
 END = 0
 BLOCK_IDS = 1 << 20
 PIECE_BYTES = 2 << 20
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 
 #: The four lengths that each control byte stands for: two bits each, lowest first, plus one.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -58,17 +58,35 @@ def decode_ids(ranked: bytes, control: bytes, data: bytes, count: int) -> np.nda
     return np.frombuffer(ranked, "<u4")[values]
 
 
-#: A space between two characters that are not white space always starts a new piece of
-#: this tokenizer, so a text can be split there and its parts encoded one by one.
+#: Places where this tokenizer always starts a new piece, so that a text can be cut there and its
+#: parts encoded one by one: a space or line feed between other characters, and the end of a word.
+CUT = "\0"
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: A space that RE2 cannot rule out to be beside white space or an edge of the text.
-OTHER_SPACE = r"(^|[\s\p{Z}\x{1c}-\x{1f}\x{85}]) | ([\s\p{Z}\x{1c}-\x{1f}\x{85}]|$)"
+LINE_FEED = r"([\p{L}\p{N}\p{P}\p{S}])\n([\p{L}\p{N}\p{P}\p{S}])"
+WORD_END = r"(\p{L})([^\p{L}\s])"
+#: A space that may lie beside white space or an edge of the text.
+OTHER_SPACE = r"(^|[\s\p{Z}\x{b}\x{1c}-\x{1f}\x{85}]) | ([\s\p{Z}\x{b}\x{1c}-\x{1f}\x{85}]|$)"
+
+
+def cut_texts(texts: pa.Array) -> pa.ListArray:
+    """Each text as parts that can be encoded one by one."""
+    careful = pc.match_substring_regex(texts, OTHER_SPACE)
+    marked = pc.replace_substring(texts, " ", CUT + " ")
+    if pc.any(careful).as_py():
+        odd = texts.filter(careful).to_pylist()
+        marked = pc.replace_with_mask(marked, careful, pa.array([SAFE_SPACE.sub(CUT + " ", t) for t in odd], marked.type))
+    marked = pc.replace_substring_regex(marked, LINE_FEED, rf"\1{CUT}\n{CUT}\2".replace(r"\n", "\n"))
+    parts = pc.split_pattern(pc.replace_substring_regex(marked, WORD_END, rf"\1{CUT}\2"), CUT)
+    whole = pc.match_substring(texts, CUT)
+    if pc.any(whole).as_py():
+        return pa.array([[t] if w else p for t, w, p in zip(texts.to_pylist(), whole.to_pylist(), parts.to_pylist())], parts.type)
+    return parts
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct part once.
 
-    Ids of up to ``KNOWN_WORDS`` words are kept between calls; the memory starts
+    Ids of up to ``KNOWN_WORDS`` parts are kept between calls; the memory starts
     afresh when it is full, which costs time but changes no id.
     """
 
@@ -100,17 +118,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
-        words = pc.split_pattern(texts, " ")
-        careful = pc.match_substring_regex(texts, OTHER_SPACE)
-        if pc.any(careful).as_py():
-            lists = [SAFE_SPACE.split(t) if odd else t.split(" ") for t, odd in zip(texts.to_pylist(), careful.to_pylist())]
-            words = pa.array(lists, pa.list_(pa.large_string()))
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = words.flatten().cast(pa.large_string())
-        edge = np.zeros(len(flat), bool)
-        edge[(np.cumsum(counts) - counts)[counts > 0]] = True
-        spaced = pc.binary_join_element_wise(pa.array(np.where(edge, "", " "), flat.type), flat, pa.scalar("", flat.type))
-        coded = spaced.dictionary_encode()
+        parts = cut_texts(texts)
+        counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
+        coded = parts.flatten().dictionary_encode()
         place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         sizes, ids = self.sizes[0], self.ids[0]
         start = (np.cumsum(sizes) - sizes)[place]
