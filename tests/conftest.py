@@ -17,7 +17,6 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="feedlens-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
         s.sparkContext.setCheckpointDir(root)
     yield s
 
@@ -33,15 +32,6 @@ def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def data_dirs():
-    root = os.environ["TEST_DATA_DIR"]
-    dirs = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs
-
-
 @pytest.fixture
 def tmp_folder():
     return tempfile.mkdtemp(prefix="feedlens-case-")

@@ -3,7 +3,6 @@
 import pytest
 
 from feedlens.functions.codec import pack_entity, unpack_entity
-from feedlens.functions.hashing import bucket_of
 from feedlens.functions.numeric import dominant_topic, percent
 from feedlens.functions.text import clean_text, clean_title, epoch_seconds_day, rule_sentiment
 
@@ -80,11 +79,26 @@ def test_epoch_day(spark, value, expected):
     assert (None if got is None else str(got)) == expected
 
 
-def test_buckets_match_mllib_hashing(spark):
+def test_hashed_counts_match_mllib_buckets(spark):
     from pyspark.ml.feature import HashingTF
 
-    words = ["a", "ab", "abc", "abcd", "abcde", "café", "x" * 41, "logresesi"]
-    htf = HashingTF(inputCol="t", outputCol="v", numFeatures=10000)
-    for w in words:
-        v = htf.transform(spark.createDataFrame([([w],)], "t array<string>")).first()["v"]
-        assert list(v.indices) == [int(bucket_of([w], 10000)[0])], w
+    from feedlens.operators.terms import hashed_counts
+
+    df = spark.createDataFrame([(0, 1, ["a", "b", "a"]), (0, 2, [])], "msg_partition int, msg_offset long, tokens array<string>")
+    vector = HashingTF(inputCol="tokens", outputCol="v", numFeatures=100).transform(df).first()["v"]
+    got = {(r.msg_offset, r.bucket, r["count"]) for r in hashed_counts(df, 100).collect()}
+    assert got == {(1, int(i), int(v)) for i, v in zip(vector.indices, vector.values)}
+
+
+@pytest.mark.parametrize("value, readable", [
+    ('{"id": 1}', True), (' {"id": 1} ', True), ('{"id": 1}{"id": 2}', False), ('{"id": 1} }', False),
+    ('{"id": 1}, {"id": 2}', False), ('{"id": 1}, null', False), ("[1]", False), ("", False), (None, False),
+])
+def test_exactly_one_json_object(spark, value, readable):
+    from feedlens.functions.codec import is_json_object, parse_json
+
+    assert one(spark, is_json_object("v", parse_json("v")), value) is readable
+
+
+def test_day_of_an_odd_time_is_null(spark):
+    assert one(spark, epoch_seconds_day("v"), "1772323200000000000") is None

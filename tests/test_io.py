@@ -90,3 +90,16 @@ def test_writers_replace_only_when_asked(spark, tmp_folder):
         write_processed_news(df, tmp_folder + "/p")
     write_processed_news(df.where("line_no < 3"), tmp_folder + "/p", replace=True)
     assert read_processed_news(spark, tmp_folder + "/p").count() == 3
+
+
+def test_table_stream_reads_files_and_folders_by_uri(spark, small_dir, tmp_folder):
+    from feedlens.sources.tables import read_table
+    from feedlens.streaming.runner import run_until_done
+    from feedlens.streaming.sources import table_stream
+
+    polls = read_table(spark, small_dir, "feed_polls")
+    polls.repartition(2).write.parquet(f"{tmp_folder}/feed_polls.parquet")
+    for n, source in enumerate([small_dir, f"file://{small_dir}", tmp_folder, f"file://{tmp_folder}"]):
+        stream = table_stream(spark, source, "feed_polls").writeStream.format("parquet").trigger(availableNow=True)
+        run_until_done(stream.option("checkpointLocation", f"{tmp_folder}/c{n}").start(f"{tmp_folder}/out{n}"))
+        assert spark.read.parquet(f"{tmp_folder}/out{n}").count() == polls.count()

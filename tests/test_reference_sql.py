@@ -3,7 +3,7 @@ running that SQL over the same tables."""
 
 import pytest
 
-from conftest import data_dirs
+from table_folders import data_dirs
 from feedlens.catalog import REPORTS, SAME_AS
 from feedlens.plans.reference_sql import available, reference_sql
 from feedlens.testing import diff, duck_rows, duckdb_views, normalise, spark_rows

@@ -2,8 +2,7 @@
 
 import random
 
-
-from feedlens.operators.sketches import count_min_estimates, heavy_hitters, misra_gries
+from feedlens.operators.sketches import count_min_estimates, heavy_hitters
 
 
 def items(spark, n=20000, seed=5):
@@ -23,24 +22,13 @@ def test_count_min_never_underestimates(spark):
     assert sum(got[w] > exact[w] + 0.001 * len(words) for w in exact) <= 0.01 * len(exact) + 1
 
 
-def test_misra_gries_error_bound(spark):
-    df, words = items(spark)
-    exact = {}
-    for w in words:
-        exact[w] = exact.get(w, 0) + 1
-    k = 50
-    got = {r.w: r.estimate for r in misra_gries(df.repartition(4), "w", k).collect()}
-    for w, c in exact.items():
-        e = got.get(w, 0)
-        assert c - len(words) / (k + 1) <= e <= c
-
-
 def test_heavy_hitters_support(spark):
     df, words = items(spark)
     exact = {}
     for w in words:
         exact[w] = exact.get(w, 0) + 1
     n = len(words)
-    got = {r.w for r in heavy_hitters(df, "w", support=0.01, error=0.0005).collect()}
-    assert {w for w, c in exact.items() if c >= 0.02 * n} <= got
+    got = {r.w: r.estimate for r in heavy_hitters(df, "w", support=0.01, error=0.0005).collect()}
+    assert {w for w, c in exact.items() if c >= 0.02 * n} <= set(got)
     assert all(exact[w] >= 0.005 * n for w in got)
+    assert all(abs(exact[w] - e) <= 0.001 * n for w, e in got.items())
