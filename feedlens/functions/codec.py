@@ -18,8 +18,10 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_json(value: Column | str) -> Column:
-    """Parse text as JSON into a VARIANT; broken JSON gives null."""
-    return F.try_parse_json(_col(value).cast("string"))
+    """Parse text as JSON into a VARIANT; broken JSON, or several values one
+    after the other, give null."""
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(value: Column | str, parsed: Column) -> Column:

@@ -1,28 +1,17 @@
-"""Bounded-memory summaries: count-min sketch and Misra-Gries heavy hitters.
-
-Both are built so that no task ever holds more than a fixed number of
-counters, whatever the skew of the input:
-
-* the count-min sketch is a ``(row, bucket) -> count`` table of fixed size,
-  aggregated partially on every executor; estimates never fall below the
-  true count;
-* the Misra-Gries summary keeps at most ``k`` counters per partition and
-  summaries merge by addition; estimates never exceed the true count and
-  fall short by at most ``total / (k + 1)``.
-"""
+"""Bounded-memory summaries: a count-min sketch as a ``(row, bucket) -> count``
+table of fixed size, whose estimates never fall below the true count, and heavy
+hitters by Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def count_min_estimates(items: DataFrame, col: str, eps: float = 0.001, delta: float = 0.01,
-                        scale: Column | None = None, eps_of_total=None) -> DataFrame:
+                        scale: Column | None = None) -> DataFrame:
     """Estimated occurrences of every distinct value of ``col``.
 
     The sketch has ``d = ceil(ln(1/delta))`` rows.  Its width is chosen so
@@ -47,40 +36,16 @@ def count_min_estimates(items: DataFrame, col: str, eps: float = 0.001, delta: f
     return est.select(col, F.least(F.col("estimate"), bound.cast("bigint")).alias("estimate"))
 
 
-def misra_gries(items: DataFrame, col: str, k: int) -> DataFrame:
-    """Approximate counts of the frequent values of ``col``.
-
-    Every partition streams its Arrow batches into a summary of at most
-    ``k`` counters: batch counts are added and, when more than ``k``
-    counters exist, the ``(k+1)``-th largest count is subtracted from all
-    and non-positive counters dropped.  Partition summaries are then added
-    up.  A value's estimate is at most its true count and at least its true
-    count minus ``total / (k + 1)``.
-    """
-    schema = T.StructType([T.StructField(col, items.schema[col].dataType), T.StructField("count", T.LongType())])
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[col].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({col: summary.index.to_list(), "count": summary.to_numpy(dtype="int64")})
-
-    partial = items.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, schema)
-    return partial.groupBy(col).agg(F.sum("count").alias("estimate"))
-
-
 def heavy_hitters(items: DataFrame, col: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Values whose estimated share of all items is at least ``support``.
+    """Values whose estimated share of all non-null items is at least ``support``.
 
-    With ``k = ceil(1 / error)`` counters each estimate is within
-    ``error * total`` below the true count, so every value with a true share
-    of ``support + error`` or more is reported and none below ``support``.
+    Spark's frequent-items sketch holds enough counters for estimates to be within
+    ``error`` of the total, so every value with a true share of ``support + error``
+    or more is reported.
     """
-    k = math.ceil(1.0 / error)
-    total = items.select(F.count(F.lit(1))).scalar()
-    return misra_gries(items, col, k).where(F.col("estimate") >= F.lit(support) * total)
+    counters = math.ceil(4 / error)
+    known = items.where(F.col(col).isNotNull())
+    top = known.agg(F.count("*").alias("total"),
+                    F.expr(f"approx_top_k(`{col}`, {math.ceil(1 / support)}, {counters})").alias("top"))
+    return (top.select("total", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("total"))
+               .select(F.col("item").alias(col), F.col("count").alias("estimate")))

@@ -12,25 +12,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.hashing import term_buckets
 from feedlens.functions.text import clean_text, split_terms
 
 DOC = ["msg_partition", "msg_offset"]
 
-# Stop-word lists up to this many words are applied as an in-memory set
-# inside each task; longer lists are applied with a join.
-STOP_WORDS_INLINE_MAX = 50_000
+# A stop-word list is a set inside each task, so its length is bounded.
+STOP_WORDS_MAX = 50_000
 
 
-def stop_word_list(stop_words: DataFrame, col: str = "word", limit: int = STOP_WORDS_INLINE_MAX) -> list[str] | None:
-    """The stop words as a Python list when there are at most ``limit`` of
-    them, else None (apply them with :func:`remove_stop_words_join`)."""
+def stop_word_list(stop_words: DataFrame, col: str = "word", limit: int = STOP_WORDS_MAX) -> list[str]:
+    """The stop words as a Python list; more than ``limit`` are an error."""
     rows = stop_words.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()
     if len(rows) > limit:
-        return None
+        raise ValueError(f"more than {limit} stop words")
     return sorted(r[0] for r in rows)
 
 
@@ -45,31 +43,13 @@ def drop_listed(terms: Column, words: Sequence[str]) -> Column:
     return F.filter(terms, lambda t: ~t.isin(list(words)))
 
 
-def remove_stop_words_join(df: DataFrame, tokens_col: str, keys: Sequence[str], stop_words: DataFrame,
-                           col: str = "word") -> DataFrame:
-    """Remove stop words from an array column with an anti-join, for lists
-    too long to hold in memory.  Order and repeats of the remaining tokens
-    are kept; a document left with no tokens gets an empty array."""
-    keys = list(keys)
-    exploded = df.select(*keys, F.posexplode(tokens_col).alias("_pos", "_tok"))
-    kept = exploded.join(stop_words.select(F.col(col).alias("_tok")), "_tok", "left_anti")
-    regrouped = kept.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept"))
-    return (df.join(regrouped, keys, "left")
-              .withColumn(tokens_col, F.coalesce("_kept", F.array().cast("array<string>")))
-              .drop("_kept"))
-
-
-def tokenize(posts: DataFrame, stop_words: DataFrame | Sequence[str] | None, text_col: str = "text",
-             keys: Sequence[str] = DOC) -> DataFrame:
+def tokenize(posts: DataFrame, stop_words: DataFrame | Sequence[str] | None, text_col: str = "text") -> DataFrame:
     """Add ``cleaned_text`` and ``tokens``: cleaned text split at spaces with
     stop words removed.  Empty text gives an empty array."""
     df = with_clean_text(posts, text_col).withColumn("tokens", split_terms("cleaned_text"))
     if stop_words is None:
         return df
     words = stop_words if not isinstance(stop_words, DataFrame) else stop_word_list(stop_words)
-    if words is None:
-        return remove_stop_words_join(df, "tokens", keys, stop_words)
     return df.withColumn("tokens", drop_listed(F.col("tokens"), words))
 
 
@@ -99,10 +79,10 @@ def term_counts(tokenized: DataFrame, keys: Sequence[str] = DOC, tokens_col: str
 def hashed_counts(tokenized: DataFrame, num_buckets: int = 10000, keys: Sequence[str] = DOC,
                   tokens_col: str = "tokens") -> DataFrame:
     """``count`` of tokens per document and hash bucket; colliding terms add up."""
-    keys = list(keys)
-    return (tokenized.select(*keys, F.explode_outer(term_buckets(tokens_col, num_buckets)).alias("bucket"))
-                     .where(F.col("bucket").isNotNull())
-                     .groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("count")))
+    hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_buckets).transform(tokenized)
+    vector = F.unwrap_udt("_tf")
+    pairs = F.inline(F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("count")))
+    return hashed.select(*keys, pairs).select(*keys, "bucket", F.col("count").cast("long").alias("count"))
 
 
 def document_frequency(counts: DataFrame, term_col: str = "term") -> DataFrame:

@@ -84,5 +84,5 @@ def approx_term_doc_freq(spark: SparkSession, data_dir: str, eps: float = 0.001,
     probability ``1 - delta`` per term."""
     posts = tokenized_posts(spark, data_dir)
     pairs = posts.select(F.explode_outer(F.array_distinct("tokens")).alias("term")).where(F.col("term").isNotNull())
-    return sketches.count_min_estimates(pairs, "term", eps_of_total=None, eps=eps, delta=delta,
+    return sketches.count_min_estimates(pairs, "term", eps=eps, delta=delta,
                                         scale=corpus_size(posts)).withColumnRenamed("estimate", "approx_doc_freq")
