@@ -54,8 +54,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def fit_lda(features: DataFrame, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
-            optimizer: str = "online", subsampling_rate: float = 0.05) -> LDAModel:
-    """Fit LDA on the ``features`` column (TF-IDF weights, not counts)."""
+            optimizer: str = "online", subsampling_rate: float = 1.0) -> LDAModel:
+    """Fit LDA on the ``features`` column (TF-IDF weights, not counts); every
+    iteration uses all documents unless a smaller rate is asked for."""
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=optimizer, featuresCol="features",
               subsamplingRate=subsampling_rate)
     return lda.fit(features)
