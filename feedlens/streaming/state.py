@@ -41,8 +41,10 @@ def emit_first_once(stream: DataFrame, key: str, order_by: Sequence[str], schema
         if state.exists:
             if bounded:
                 newest = max((epoch_ms(pdf[event_time]) for pdf in chunks if not pdf.empty), default=None)
-                if newest is not None:
-                    state.setTimeoutTimestamp(newest)
+                # A late row must not shorten the memory of an id.
+                newest = max(newest or 0, state.get[0])
+                state.update((newest,))
+                state.setTimeoutTimestamp(newest)
                 return
             for _ in chunks:
                 pass
@@ -56,13 +58,13 @@ def emit_first_once(stream: DataFrame, key: str, order_by: Sequence[str], schema
             if bounded:
                 newest = max(newest or 0, epoch_ms(pdf[event_time]))
         if best is not None:
-            state.update((True,))
+            state.update((newest or 0,))
             if bounded:
                 state.setTimeoutTimestamp(newest)
             yield best[cols]
 
     if bounded:
         return stream.withWatermark(event_time, within).groupBy(key).applyInPandasWithState(
-            first_once, schema, "sent boolean", "append", GroupStateTimeout.EventTimeTimeout)
+            first_once, schema, "newest long", "append", GroupStateTimeout.EventTimeTimeout)
     return stream.groupBy(key).applyInPandasWithState(
-        first_once, schema, "sent boolean", "append", GroupStateTimeout.NoTimeout)
+        first_once, schema, "newest long", "append", GroupStateTimeout.NoTimeout)
