@@ -6,10 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.numeric import dominant_topic
+from feedlens.operators import cohort_topics
 from feedlens.operators import cohorts as ops
-from feedlens.operators import group_lda
+from feedlens.operators import posts as post_ops
+from feedlens.operators import terms as term_ops
+from feedlens.operators import topics as topic_ops
+from feedlens.operators.messages import POSITION, first_by_key
 from feedlens.operators.posts import batch_id
 from feedlens.plans.posts import decoded_posts
+from feedlens.session import stored
+from feedlens.sources.tables import read_table
 
 MIN_POSTS = 50
 
@@ -24,103 +31,27 @@ def post_cohorts(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS)
     return ops.cohorts(batch_counts(decoded_posts(spark, data_dir)), min_posts)
 
 
-COHORT_TOPICS = "post_id string, cohort_id bigint, subreddit string, topic_id int, topic_words string"
-# Cohorts with at most this many posts are fitted inside one task each.  The
-# fit keeps its weights sparse, so memory follows the cohort's (post, term)
-# pairs: about 5 million pairs and a few hundred MB at this bound.
-GROUP_FIT_MAX_POSTS = 50_000
-
-
-def _fit_cohort(k: int, n_terms: int, vocab_size: int, seed: int):
-    import numpy as np
-    import pandas as pd
-
-    fit_lda = group_lda.fit_sparse
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cohort_id = int(pdf["cohort_id"].iloc[0])
-        rows = pdf.reset_index(drop=True)
-        pick = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"], kind="stable") \
-                   .drop_duplicates("id").index.to_numpy()
-        tokens = [list(t) if t is not None else [] for t in rows["tokens"]]
-        lengths = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=len(tokens))
-        flat = pd.Series([t for ts in tokens for t in ts], dtype=object)
-        if flat.empty:
-            return pd.DataFrame({"post_id": rows.loc[pick, "id"].to_numpy(), "cohort_id": cohort_id,
-                                 "subreddit": rows.loc[pick, "subreddit"].to_numpy(),
-                                 "topic_id": np.zeros(len(pick), dtype="int32"), "topic_words": "unknown"})
-        codes, uniques = pd.factorize(flat)
-        occurrences = np.bincount(codes)
-        order = sorted(range(len(uniques)), key=lambda j: (-occurrences[j], uniques[j]))[:vocab_size]
-        vocab = [uniques[j] for j in order]
-        position = np.full(len(uniques), -1, dtype=np.int64)
-        position[order] = np.arange(len(order))
-        docs = len(tokens)
-        doc_of = np.repeat(np.arange(docs), lengths)
-        term = position[codes]
-        keep = term >= 0
-        pair, tf = np.unique(doc_of[keep] * len(vocab) + term[keep], return_counts=True)
-        d_idx, w_idx = pair // len(vocab), pair % len(vocab)
-        df = np.bincount(w_idx, minlength=len(vocab))
-        idf = np.where(df >= 2, np.log((docs + 1.0) / (df + 1.0)), 0.0)
-        weights = tf * idf[w_idx]
-        nz = weights > 0
-        topics, mix = fit_lda(docs, len(vocab), d_idx[nz], w_idx[nz], weights[nz], k=k, seed=seed)
-        words = [",".join(vocab[j] for j in np.argsort(-topics[z], kind="stable")[:n_terms]) for z in range(k)]
-        dominant = mix[pick].argmax(axis=1)
-        return pd.DataFrame({"post_id": rows.loc[pick, "id"].to_numpy(), "cohort_id": cohort_id,
-                             "subreddit": rows.loc[pick, "subreddit"].to_numpy(),
-                             "topic_id": dominant.astype("int32"),
-                             "topic_words": [words[z] for z in dominant]})
-
-    return run
-
-
-def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS,
-                          group_fit_max_posts: int = GROUP_FIT_MAX_POSTS) -> DataFrame:
+def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS) -> DataFrame:
     """A fresh eight-topic model per closed cohort of posts, and every
     accepted post id's assignment from the earliest cohort holding it.
 
-    Cohorts are fitted in parallel, one task per cohort; a cohort larger
-    than ``group_fit_max_posts`` is fitted with the distributed MLlib job
-    instead, so no task ever holds an unbounded cohort."""
-    from feedlens.operators import posts as post_ops
-    from feedlens.operators import terms as term_ops
-    from feedlens.operators import topics as topic_ops
-    from feedlens.operators.messages import first_by_key
-    from feedlens.plans.topics import assign_topics
-    from feedlens.sources.tables import read_table
-
+    The cohorts' tokens are stored once, and all cohorts are fitted together."""
     posts = decoded_posts(spark, data_dir)
-    gate = topic_ops.stored(ops.cohorts(batch_counts(posts), min_posts).where(F.col("cohort_id").isNotNull()))
+    gate = stored(ops.cohorts(batch_counts(posts), min_posts).where(F.col("cohort_id").isNotNull()), "cohorts")
     accepted = post_ops.accepted(posts).withColumn("batch_id", batch_id("msg_ts"))
     tokenized = term_ops.tokenize(accepted, read_table(spark, data_dir, "stop_words"))
-    members = tokenized.join(gate.select("batch_id", "cohort_id", "cohort_posts"), "batch_id").select(
-        "cohort_id", "cohort_posts", "msg_partition", "msg_offset", "msg_ts", "id", "subreddit", "tokens")
-    # Each cohort is CPU-heavy but small in bytes, so spread cohorts over all
-    # cores explicitly rather than letting size-based coalescing merge them.
-    slots = spark.sparkContext.defaultParallelism * 2
-    small = (members.where(F.col("cohort_posts") <= group_fit_max_posts).drop("cohort_posts")
-                    .repartition(slots, "cohort_id")
-                    .groupBy("cohort_id")
-                    .applyInPandas(_fit_cohort(topic_ops.K, topic_ops.N_TERMS, topic_ops.VOCAB_SIZE, topic_ops.SEED),
-                                   COHORT_TOPICS))
-    parts = [small]
-    large = [r["cohort_id"] for r in gate.where(F.col("cohort_posts") > group_fit_max_posts)
-                                         .select("cohort_id").distinct().collect()]
-    for cid in large:
-        cohort = members.where(F.col("cohort_id") == cid).drop("cohort_posts")
-        if cohort.where(F.size("tokens") > 0).limit(1).count() == 0:
-            firsts = first_by_key(cohort, "id", post_ops.ARRIVAL, ["subreddit"])
-            parts.append(firsts.select(F.col("id").alias("post_id"), F.lit(cid).cast("bigint").alias("cohort_id"),
-                                       "subreddit", F.lit(0).alias("topic_id"), F.lit("unknown").alias("topic_words")))
-            continue
-        assigned = assign_topics(topic_ops.stored(cohort))
-        parts.append(assigned.select("post_id", F.lit(cid).cast("bigint").alias("cohort_id"), "subreddit",
-                                     "topic_id", "topic_words"))
-    everything = parts[0]
-    for p in parts[1:]:
-        everything = everything.unionByName(p)
-    earliest = everything.groupBy("post_id").agg(
-        F.min_by(F.struct("cohort_id", "subreddit", "topic_id", "topic_words"), F.col("cohort_id")).alias("a"))
-    return earliest.select("post_id", "a.cohort_id", "a.subreddit", "a.topic_id", "a.topic_words")
+    members = stored(tokenized.join(gate.select("batch_id", "cohort_id"), "batch_id").select(
+        "cohort_id", *POSITION, "msg_ts", "id", "subreddit", "tokens"), "cohort-posts")
+
+    weights = cohort_topics.corpus_weights(members, "cohort_id", POSITION, topic_ops.VOCAB_SIZE)
+    mixtures, terms = cohort_topics.fit_topics_per_corpus(
+        weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, topic_ops.SEED)
+    words = cohort_topics.heaviest_terms(terms, "cohort_id", topic_ops.K, topic_ops.N_TERMS)
+
+    first = first_by_key(members, "id", ["cohort_id", *post_ops.ARRIVAL], ["cohort_id", "subreddit", *POSITION])
+    topic = dominant_topic(F.array(*[f"t{t}" for t in range(topic_ops.K)]))
+    assigned = first.join(mixtures.select("cohort_id", *POSITION, topic.alias("topic_id")), ["cohort_id", *POSITION], "left")
+    return (assigned.withColumn("topic_id", F.coalesce("topic_id", F.lit(0)))
+            .join(words, ["cohort_id", "topic_id"], "left")
+            .select(F.col("id").alias("post_id"), "cohort_id", "subreddit", "topic_id",
+                    F.coalesce("topic_words", F.lit("unknown")).alias("topic_words")))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from feedlens.operators import group_lda
+from feedlens.operators import cohort_topics
 from feedlens.operators.topics import label_topics
 from feedlens.plans import cohorts, terms, topics
 
@@ -63,25 +63,23 @@ def test_unknown_topic_words(spark):
     assert got == {"p1": "a,b", "p2": "unknown"}
 
 
-def test_group_lda_separates_planted_topics():
+def test_cohort_models_separate_planted_topics(spark):
+    # Two corpora of invented words; in each, a document uses one of two vocabularies.
     rng = np.random.default_rng(3)
-    x = np.zeros((40, 20))
-    for d in range(40):
-        lo = 0 if d < 20 else 10
-        np.add.at(x[d], rng.integers(lo, lo + 10, 25), 1.0)
-    topics_, mix = group_lda.fit(x, k=2, max_iter=20)
-    first, second = mix[:20].argmax(1), mix[20:].argmax(1)
-    assert len(set(first)) == 1 and len(set(second)) == 1 and first[0] != second[0]
-    assert np.allclose(topics_.sum(1), 1) and np.allclose(mix.sum(1), 1)
-
-
-def test_group_lda_digamma():
-    got = group_lda.digamma(np.array([1.0, 0.5, 10.0]))
-    assert np.allclose(got, [-0.5772156649, -1.9635100260, 2.2517525891], atol=1e-8)
+    rows = [(c, d, [f"c{c}w{i}" for i in rng.integers(10 * (d % 2), 10 * (d % 2) + 10, 60)]) for c in (1, 2) for d in range(30)]
+    docs = spark.createDataFrame(rows, "corpus int, doc int, tokens array<string>")
+    weights = cohort_topics.corpus_weights(docs, "corpus", ["doc"], 100)
+    mixtures, terms = cohort_topics.fit_topics_per_corpus(weights, "corpus", ["doc"], 2, 15, 7)
+    side = {(r.corpus, r.doc): r.t0 > r.t1 for r in mixtures.collect()}
+    for c in (1, 2):
+        assert len({side[c, d] for d in range(0, 30, 2)}) == len({side[c, d] for d in range(1, 30, 2)}) == 1
+        assert side[c, 0] != side[c, 1]
+    words = cohort_topics.heaviest_terms(terms, "corpus", 2, 5).collect()
+    assert len(words) == 4 and all(len({int(w.split("w")[1]) // 10 for w in r.topic_words.split(",")}) == 1 for r in words)
 
 
 def test_cohort_fits(spark, small_dir):
-    rows = cohorts.topic_fits_per_cohort(spark, small_dir, group_fit_max_posts=60).collect()
+    rows = cohorts.topic_fits_per_cohort(spark, small_dir).collect()
     assert len({r.post_id for r in rows}) == len(rows)
     words = {}
     for r in rows:
