@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from feedlens import schemas
 from feedlens.operators import headlines as ops
 from feedlens.session import work_folder
-from feedlens.sources.news_csv import fill_blanks, read_processed_news, write_processed_news
+from feedlens.sources.news_csv import fill_blanks, read_processed_news, read_raw_news, write_processed_news
+from feedlens.sources.records import read_records, write_records
 from feedlens.sources.tables import read_table
 
 PROCESSED_COLUMNS = [f.name for f in schemas.PROCESSED_NEWS.fields]
@@ -20,6 +21,14 @@ def processed_headlines(spark: SparkSession, data_dir: str, whole_words: bool =
     return ops.enrich_news(raw, whole_words=whole_words).select(*PROCESSED_COLUMNS)
 
 
+def process_archive(spark: SparkSession, archive_path: str, processed_path: str, replace: bool = True) -> None:
+    """The headline job: read the headerless CSV archive, clean and label every
+    line, and write processed headlines as CSV with a header, replacing earlier
+    output unless told not to."""
+    columns = [c for c in PROCESSED_COLUMNS if c != "line_no"]
+    write_processed_news(ops.enrich_news(read_raw_news(spark, archive_path)).select(*columns), processed_path, replace)
+
+
 def enrich_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line with its cleaned title and sentiment label."""
     return processed_headlines(spark, data_dir)
@@ -81,15 +90,14 @@ def headline_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_headline_records(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
     """Processed headlines as the API serves them: read from the processed
-    CSV, every missing value shown as ``""``.  With ``records_path`` the
-    records are also written there as JSON lines."""
+    CSV, every missing value shown as ``""``, and written as JSON lines to the new
+    folder ``records_path``."""
     path = work_folder(spark, "processed-news") + "/csv"
     write_processed_news(processed_headlines(spark, data_dir), path)
     served = fill_blanks(read_processed_news(spark, path), PROCESSED_COLUMNS[1:])
-    if records_path:
-        from feedlens.sources.records import write_records
-        write_records(served, records_path)
-    return served
+    records_path = records_path or work_folder(spark, "headline-records")
+    write_records(served, records_path)
+    return read_records(spark, records_path, served.schema)
 
 
 def approx_top_headline_keywords(spark: SparkSession, data_dir: str, support: float = 0.01,

@@ -4,9 +4,12 @@ history, per-subreddit counts and micro-batch sizes."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators import messages as msg
 from feedlens.operators import posts as ops
+from feedlens.session import stored, work_folder
+from feedlens.sources.results import write_quarantine
 from feedlens.sources.tables import read_table
 
 
@@ -19,10 +22,12 @@ def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_posts(spark, data_dir)
 
 
-def validate_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decoded post with the first constraint it breaks, if any."""
-    return ops.validate_rows(decoded_posts(spark, data_dir)).select(
-        "msg_partition", "msg_offset", "id", "subreddit", "reject_reason")
+def validate_post_rows(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every decoded post with the first constraint it breaks, if any.  Rejected
+    posts are set aside whole, with their reason, in a quarantine table."""
+    checked = stored(ops.validate_rows(decoded_posts(spark, data_dir)), "checked-posts")
+    write_quarantine(checked.where(F.col("reject_reason").isNotNull()), quarantine_path or work_folder(spark, "quarantine"), 0)
+    return checked.select("msg_partition", "msg_offset", "id", "subreddit", "reject_reason")
 
 
 def first_post_per_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,17 @@ def test_table_stream_reads_files_and_folders_by_uri(spark, small_dir, tmp_folde
         stream = table_stream(spark, source, "feed_polls").writeStream.format("parquet").trigger(availableNow=True)
         run_until_done(stream.option("checkpointLocation", f"{tmp_folder}/c{n}").start(f"{tmp_folder}/out{n}"))
         assert spark.read.parquet(f"{tmp_folder}/out{n}").count() == polls.count()
+
+
+def test_archive_to_processed_headlines(spark, tmp_folder):
+    from feedlens import schemas
+    from feedlens.plans.headlines import process_archive
+    from feedlens.sources.news_csv import append_raw_news
+
+    lines = spark.createDataFrame([(' A "great" day, ', "u", "1"), (None, None, None)], "title string, url string, time string")
+    append_raw_news(lines, tmp_folder + "/archive")
+    for _ in range(2):
+        process_archive(spark, tmp_folder + "/archive", tmp_folder + "/out")
+    schema = [f for f in schemas.PROCESSED_NEWS.fields if f.name != "line_no"]
+    got = read_processed_news(spark, tmp_folder + "/out", schema=type(schemas.PROCESSED_NEWS)(schema)).collect()
+    assert {(r.title, r.clean_title, r.sentiment) for r in got} == {(' A "great" day, ', " a great day ", "positive"), (None, None, "neutral")}
