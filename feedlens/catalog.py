@@ -59,6 +59,7 @@ REPORTS = {
     "entity_mentions_by_day": entities.entity_mentions_by_day,
     "unpack_entity_strings": entities.unpack_entity_strings,
     "extract_post_entities_model": entities.extract_post_entities_model,
+    "entity_tagger_unlisted_names": entities.entity_tagger_unlisted_names,
     # topics
     "fit_post_topics": topics.fit_post_topics,
     "post_topic_mixtures": topics.post_topic_mixtures,
