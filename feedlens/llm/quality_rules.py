@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.llm.text_arrays import SPACE, Chunk, chunks, mix, shingle_hashes
 from feedlens.session import stored
@@ -25,6 +26,7 @@ WINDOW = 5
 TYPICAL = 0.75
 STEPS = 4
 SMALL_GROUP = 200
+FEWEST = 30
 #: Squared distance; one normal text in 5,000 lies beyond it.
 LIMIT = 22.0
 
@@ -52,7 +54,7 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 def _count(chunk: Chunk) -> list[np.ndarray]:
     data, rows = chunk.data, chunk.rows
     start, end, row = chunk.words()
-    prefix = chunk.prefix_hash()
+    prefix = chunk.prefix
     salt = mix(np.arange(rows, dtype=np.uint64))
     inside = ~SPACE[data]
 
@@ -83,7 +85,7 @@ def _count(chunk: Chunk) -> list[np.ndarray]:
             np.bincount(stutters, minlength=rows)]
 
 
-@F.arrow_udf("struct<" + ",".join(f"{c}:long" for c in COUNTS) + ">")
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
 def text_counts(text: pa.Array) -> pa.Array:
     parts = [_count(c) for c in chunks(text)]
     columns = [np.concatenate(x).astype(np.int64) for x in zip(*parts)] or [np.zeros(0, np.int64)] * len(COUNTS)
@@ -155,7 +157,8 @@ def fit_normal_texts(counts: DataFrame) -> DataFrame:
 
     ``counts`` has lang, source and the counts of every text.  Sources with fewer
     than ``SMALL_GROUP`` texts in a language share one estimate, and so do
-    languages with few such texts.  Starting from medians, each step keeps the
+    languages with few such texts; fewer than ``FEWEST`` in all give no estimate, and
+    only the fixed rules apply.  Starting from medians, each step keeps the
     innermost three quarters of a group and estimates anew from them, which never
     raises the covariance determinant; a last step adds all rows that then look
     normal.  All of it is grouped sums and quantile sketches, so no group has to
@@ -172,7 +175,9 @@ def fit_normal_texts(counts: DataFrame) -> DataFrame:
     rows = (rows.alias("r").join(groups.alias("g"), F.expr("r.lang <=> g.lang and r.source <=> g.source"))
             .select("group", *[v.alias(f"x{i}") for i, v in enumerate(statistics())]))
     rows = stored(rows, "text-statistics")
+    enough = rows.groupBy("group").count().where(F.col("count") >= FEWEST)
 
+    rows = rows.join(stored(enough.select("group"), "text-groups"), "group", "left_semi")
     middle = rows.groupBy("group").agg(F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x]).alias("center"))
     off = [F.abs(v - F.col("center")[i]) for i, v in enumerate(x)]
     spread = rows.join(middle, "group").groupBy("group").agg(

@@ -90,7 +90,7 @@ def _ordered(table: pa.Table) -> pa.Table:
 
 
 def _string_hashes(chunk: Chunk, start: np.ndarray, length: int) -> np.ndarray:
-    return chunk.span_hash(chunk.prefix_hash(), start, start + length)
+    return chunk.span_hash(chunk.prefix, start, start + length)
 
 
 def _sampled(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -103,23 +103,27 @@ def _sampled(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_hashes(chunk: Chunk) -> np.ndarray:
     """Hash of each whole text, apart from block hashes by its lowest bit."""
-    return chunk.span_hash(chunk.prefix_hash(), chunk.edges[:-1], chunk.edges[1:]) | np.uint64(1)
+    return chunk.span_hash(chunk.prefix, chunk.edges[:-1], chunk.edges[1:]) | np.uint64(1)
 
 
-def _first(keys: np.ndarray) -> np.ndarray:
-    flags = np.zeros(len(keys), bool)
-    flags[np.unique(keys, return_index=True)[1]] = True
-    return flags
+def _seen(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Flags keys that an earlier part has (``earlier`` tells for each distinct key) or
+    that stand before in this one."""
+    _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    flags = earlier[place]
+    again = np.ones(len(keys), bool)
+    again[first] = False
+    return flags | again
 
 
 def _suffixes(chunk: Chunk, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Which texts copy an earlier one, and the starts in the others whose string may repeat."""
     picked, blocks = _sampled(chunk)
     whole = _text_hashes(chunk)
-    keys, count = np.unique(np.concatenate([np.unique(whole), blocks]), return_counts=True)
+    keys, place, count = np.unique(np.concatenate([whole, blocks]), return_inverse=True, return_counts=True)
     earlier, later = unpack(answers)
-    copy = earlier[np.searchsorted(keys, whole)] | ~_first(whole)
-    again = (earlier | later | (count > 1))[np.searchsorted(keys, blocks)]
+    copy = _seen(whole, earlier[(keys & np.uint64(1)) == 1])
+    again = (earlier | later | (count > 1))[place[len(whole):]]
     near = np.zeros(len(chunk.data) + 1, np.int32)
     np.add.at(near, np.maximum(picked[again] - CYCLE + 1, 0), 1)
     np.add.at(near, picked[again] + 1, -1)
@@ -196,10 +200,8 @@ def remove_repeated_spans(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         chunk = _texts(table)
         of_blocks = answers.filter(answers["step"].to_numpy() == 0)
         copy, start = _suffixes(chunk, of_blocks)
-        strings = _string_hashes(chunk, start, LENGTH)
-        keys = np.unique(strings)
         earlier, _ = unpack(answers.filter(answers["step"].to_numpy() == 1))
-        gone = _remove(chunk, copy, start, earlier[np.searchsorted(keys, strings)] | ~_first(strings))
+        gone = _remove(chunk, copy, start, _seen(_string_hashes(chunk, start, LENGTH), earlier))
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         edge = chunk.edges[:-1][chunk.edges[:-1] < chunk.edges[1:]]

@@ -4,6 +4,7 @@ at once, without a Python object per word."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,11 @@ class Chunk:
         self.data, self.edges, self.first_row = data, edges, first_row
         self.rows = len(edges) - 1
 
-    def prefix_hash(self, data: np.ndarray | None = None) -> np.ndarray:
-        data = self.data if data is None else data
+    @cached_property
+    def prefix(self) -> np.ndarray:
+        return self.prefix_hash(self.data)
+
+    def prefix_hash(self, data: np.ndarray) -> np.ndarray:
         out = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=out[1:])
         return out
