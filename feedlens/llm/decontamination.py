@@ -82,7 +82,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                .distinct().groupBy("text_key").agg(F.count("*").alias("n_hit")))
     items = (hits.select("text_key", F.explode("items").alias("item")).distinct()
              .groupBy("text_key").agg(F.array_sort(F.collect_list("item")).alias("item_ids")))
-    return covered.join(items, "text_key")
+    return covered.join(items, "text_key", "left")
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
