@@ -27,6 +27,7 @@ END = 0
 BLOCK_IDS = 1 << 20
 PIECE_BYTES = 2 << 20
 KNOWN_WORDS = 1_200_000
+KNOWN_IDS = 16_000_000
 
 #: The four lengths that each control byte stands for: two bits each, lowest first, plus one.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -68,8 +69,9 @@ WORD_END = r"(\p{L})([^\p{L}\s])"
 OTHER_SPACE = r"(^|[\s\p{Z}\x{b}\x{1c}-\x{1f}\x{85}]) | ([\s\p{Z}\x{b}\x{1c}-\x{1f}\x{85}]|$)"
 
 
-def cut_texts(texts: pa.Array) -> pa.ListArray:
-    """Each text as parts that can be encoded one by one."""
+def cut_texts(texts: pa.Array, names: list[str]) -> pa.ListArray:
+    """Each text as parts that can be encoded one by one.  A text that holds one of
+    ``names``, which have ids of their own, stays whole."""
     careful = pc.match_substring_regex(texts, OTHER_SPACE)
     marked = pc.replace_substring(texts, " ", CUT + " ")
     if pc.any(careful).as_py():
@@ -78,6 +80,8 @@ def cut_texts(texts: pa.Array) -> pa.ListArray:
     marked = pc.replace_substring_regex(marked, LINE_FEED, rf"\1{CUT}\n{CUT}\2".replace(r"\n", "\n"))
     parts = pc.split_pattern(pc.replace_substring_regex(marked, WORD_END, rf"\1{CUT}\2"), CUT)
     whole = pc.match_substring(texts, CUT)
+    for name in names:
+        whole = pc.or_(whole, pc.match_substring(texts, name))
     if pc.any(whole).as_py():
         return pa.array([[t] if w else p for t, w, p in zip(texts.to_pylist(), whole.to_pylist(), parts.to_pylist())], parts.type)
     return parts
@@ -86,8 +90,8 @@ def cut_texts(texts: pa.Array) -> pa.ListArray:
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct part once.
 
-    Ids of up to ``KNOWN_WORDS`` parts are kept between calls; the memory starts
-    afresh when it is full, which costs time but changes no id.
+    Ids of up to ``KNOWN_WORDS`` parts, and about ``KNOWN_IDS`` in all, are kept between
+    calls; the memory starts afresh when it is full, which costs time but changes no id.
     """
 
     def __init__(self, path: str):
@@ -95,7 +99,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -104,7 +108,7 @@ class WordEncoder:
         self.sizes: list[np.ndarray] = [np.zeros(0, np.int64)]
 
     def _places(self, words: list[str]) -> np.ndarray:
-        if len(self.place) + len(words) > KNOWN_WORDS:
+        if len(self.place) + len(words) > KNOWN_WORDS or len(self.ids[0]) > KNOWN_IDS:
             self.forget()
         new = [w for w in words if w not in self.place]
         for at in range(0, len(new), 50_000):
@@ -118,7 +122,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
-        parts = cut_texts(texts)
+        parts = cut_texts(texts, self.names)
         counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = parts.flatten().dictionary_encode()
         place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]

@@ -172,17 +172,19 @@ def test_byte_code_round_trip():
         assert (token_files.decode_ids(**token_files.encode_ids(ids), count=len(ids)) == ids).all()
 
 
-def test_token_files(spark, docs, none, tmp_folder):
+def test_token_files(spark, none, tmp_folder):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
-    token_files.write_token_files(docs, f"{tmp_folder}/a", TOKENIZER)
+    # Made up for the test: a text that names the tokenizer's own end mark.
+    rows = [*ROWS, (11, "one story<|endoftext|>another story", "en", "a", 10), (12, "the last text", "en", "a", 11)]
+    token_files.write_token_files(documents(spark, rows), f"{tmp_folder}/a", TOKENIZER)
     got = token_files.read_token_files(spark, f"{tmp_folder}/a").orderBy("start").collect()
-    want = Counter((r[0], np.array([*library.encode(r[1] or "", add_special_tokens=False).ids, 0], "<u4").tobytes()) for r in ROWS)
+    want = Counter((r[0], np.array([*library.encode(r[1] or "", add_special_tokens=False).ids, 0], "<u4").tobytes()) for r in rows)
+    assert any(50256 in np.frombuffer(r.ids, "<u4") for r in got if r.doc_id == 11)
     assert Counter((r.doc_id, bytes(r.ids)) for r in got) == want
     assert [r.start for r in got] == np.cumsum([0, *[len(r.ids) // 4 for r in got[:-1]]]).tolist()
-    assert [r.doc_id or 0 for r in got] == sorted(r[0] or 0 for r in ROWS)
+    assert [r.doc_id or 0 for r in got] == sorted(r[0] or 0 for r in rows)
     token_files.write_token_files(none, f"{tmp_folder}/b", TOKENIZER)
     assert token_files.read_token_files(spark, f"{tmp_folder}/b").count() == 0
 
