@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from plain import ROWS, as_is, benchmark_hits, documents, kept_bytes, lower_words, near_groups, quality_counts
 
@@ -20,6 +21,7 @@ from feedlens.llm import (
     sharding,
     token_files,
 )
+from feedlens.llm.text_arrays import chunks
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -194,8 +196,6 @@ def test_parts_of_odd_texts_encode_as_the_whole():
     rng = np.random.default_rng(4)
     signs = ["a", "B", "é", "1", " ", " ", "  ", "\n", ".", "'s", "\x00", "\x0b", "\x1f", " ", "́", "<|endoftext|>"]
     texts = ["".join(rng.choice(signs, 25)) for _ in range(2000)]
-    import pyarrow as pa
-
     ids, size = encoder.encode(pa.array(texts, pa.large_string()))
     for own, text in zip(np.split(ids, np.cumsum(size)[:-1]), texts):
         assert own.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
@@ -227,6 +227,24 @@ def test_exchange_finds_alternating_classes():
     assert len(set(home[:3])) == len(set(home[3:])) == 1 and home[0] != home[3]
 
 
+@pytest.mark.parametrize("held", [1 << 19, 500])
+def test_every_word_finds_its_class(spark, monkeypatch, held):
+    monkeypatch.setattr(class_model, "HELD", held)
+    # Made up for the test: words of two kinds take turns, and all end alike.
+    rng = np.random.default_rng(5)
+    many = 1000
+    rank = np.minimum(rng.zipf(1.3, (3000, 40)) - 1, rng.integers(0, many, (3000, 40)))
+    rows = [(i, " ".join(f"{'ab'[k % 2]}{n}xy" for k, n in enumerate(r))) for i, r in enumerate(rank)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    model = class_model.fit_class_model(texts, class_model.count_words(texts))
+    column = pa.array([f"{kind}{n}xy" for n in range(many) for kind in "ab"])
+    ids = np.concatenate([class_model.tokens(c)[0] for c in chunks(column)])[::2]
+    home = {r.word: r["class"] for r in model.classes.collect()}
+    assert len(home) == model.distinct > class_model.OWN_TYPES + many
+    first, second = ({home[w] for w in ids[k::2].tolist() if w in home} for k in (0, 1))
+    assert not first & second
+
+
 @pytest.mark.parametrize("part_bytes", [4 << 20, 20_000])
 def test_repeated_spans(docs, none, monkeypatch, part_bytes):
     monkeypatch.setattr(repeated_spans, "PART_BYTES", part_bytes)
