@@ -5,15 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens import schemas
 from feedlens.operators import headlines as ops
 from feedlens.session import work_folder
-from feedlens.sources.news_csv import fill_blanks, read_processed_news, read_raw_news, write_processed_news
+from feedlens.sources.news_csv import append_raw_news, fill_blanks, read_processed_news, read_raw_news, write_processed_news
 from feedlens.sources.records import read_records, write_records
 from feedlens.sources.tables import read_table
 
 PROCESSED_COLUMNS = [f.name for f in schemas.PROCESSED_NEWS.fields]
+RAW_COLUMNS = [f.name for f in schemas.RAW_NEWS.fields]
 
 
 def processed_headlines(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
@@ -21,17 +23,29 @@ def processed_headlines(spark: SparkSession, data_dir: str, whole_words: bool =
     return ops.enrich_news(raw, whole_words=whole_words).select(*PROCESSED_COLUMNS)
 
 
-def process_archive(spark: SparkSession, archive_path: str, processed_path: str, replace: bool = True) -> None:
+def process_archive(spark: SparkSession, archive_path: str, processed_path: str, replace: bool = True,
+                    multi_line: bool = False) -> None:
     """The headline job: read the headerless CSV archive, clean and label every
     line, and write processed headlines as CSV with a header, replacing earlier
-    output unless told not to."""
+    output unless told not to.  ``multi_line`` allows line breaks in quoted fields."""
     columns = [c for c in PROCESSED_COLUMNS if c != "line_no"]
-    write_processed_news(ops.enrich_news(read_raw_news(spark, archive_path)).select(*columns), processed_path, replace)
-
-
-def enrich_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive line with its cleaned title and sentiment label."""
-    return processed_headlines(spark, data_dir)
+    write_processed_news(ops.enrich_news(read_raw_news(spark, archive_path, multi_line)).select(*columns), processed_path, replace)
+
+
+def enrich_headlines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every archive line with its cleaned title and sentiment label.
+
+    The lines go through the CSV ``archive`` and ``processed`` files of the new
+    ``folder``.  These have no line numbers; as equal lines get equal labels, each
+    line finds its own by its text."""
+    folder = folder or work_folder(spark, "headline-job")
+    lines = read_table(spark, data_dir, "headlines").select("line_no", *RAW_COLUMNS)
+    append_raw_news(lines, f"{folder}/archive")
+    process_archive(spark, f"{folder}/archive", f"{folder}/processed", multi_line=True)
+    schema = StructType([f for f in schemas.PROCESSED_NEWS.fields if f.name != "line_no"])
+    processed = read_processed_news(spark, f"{folder}/processed", schema=schema).distinct()
+    same = [lines[c].eqNullSafe(processed[c]) for c in RAW_COLUMNS]
+    return lines.join(processed, same, "left").select("line_no", *[lines[c] for c in RAW_COLUMNS], "clean_title", "sentiment")
 
 
 def headline_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

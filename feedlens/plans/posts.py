@@ -22,11 +22,18 @@ def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_posts(spark, data_dir)
 
 
+def checked_posts(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every decoded post with its ``reject_reason``, after setting rejected posts
+    aside whole, with their reason, in a quarantine table."""
+    checked = stored(ops.validate_rows(decoded_posts(spark, data_dir)), "checked-posts")
+    write_quarantine(checked.where(F.col("reject_reason").isNotNull()), quarantine_path or work_folder(spark, "quarantine"), 0)
+    return checked
+
+
 def validate_post_rows(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every decoded post with the first constraint it breaks, if any.  Rejected
     posts are set aside whole, with their reason, in a quarantine table."""
-    checked = stored(ops.validate_rows(decoded_posts(spark, data_dir)), "checked-posts")
-    write_quarantine(checked.where(F.col("reject_reason").isNotNull()), quarantine_path or work_folder(spark, "quarantine"), 0)
+    checked = checked_posts(spark, data_dir, quarantine_path)
     return checked.select("msg_partition", "msg_offset", "id", "subreddit", "reject_reason")
 
 

@@ -4,10 +4,14 @@ decoding the story topic and fetch monitoring."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators import messages as msg
 from feedlens.operators import stories as ops
+from feedlens.session import stored, work_folder
+from feedlens.sources.news_csv import path_exists
 from feedlens.sources.tables import read_table
+from feedlens.streaming.sources import message_values, write_messages
 
 
 def poll_heads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +19,19 @@ def poll_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.poll_heads(read_table(spark, data_dir, "feed_polls"))
 
 
-def ingest_story_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One story message per story from its earliest qualifying fetch."""
-    return ops.ingest_stories(read_table(spark, data_dir, "feed_polls"),
-                              read_table(spark, data_dir, "story_fetches"))
+def ingest_story_feed(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+    """One story message per story from its earliest qualifying fetch, published as
+    JSON text below ``topic_path`` (a new folder by default).  The messages there tell
+    which stories were sent before, so a later run publishes only the others."""
+    stories = stored(ops.ingest_stories(read_table(spark, data_dir, "feed_polls"),
+                                        read_table(spark, data_dir, "story_fetches")), "story-messages")
+    topic_path = topic_path or f"{work_folder(spark, 'story-topic')}/messages"
+    new = stories
+    if path_exists(spark, topic_path):
+        sent = spark.read.text(topic_path).select(F.get_json_object("value", "$.id").cast("long").alias("id"))
+        new = stories.join(sent, "id", "left_anti")
+    write_messages(message_values(new, ops.STORY_MESSAGE_COLUMNS), topic_path)
+    return stories
 
 
 def decode_story_messages(spark: SparkSession, data_dir: str) -> DataFrame:

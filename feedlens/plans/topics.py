@@ -14,7 +14,9 @@ from feedlens.operators import messages as msg
 from feedlens.operators import posts as post_ops
 from feedlens.operators import terms as term_ops
 from feedlens.operators import topics as ops
-from feedlens.plans.posts import decoded_posts
+from feedlens.plans.posts import checked_posts, decoded_posts
+from feedlens.session import work_folder
+from feedlens.sources.results import TOPIC_COLUMNS, read_topics, write_topics
 from feedlens.sources.tables import read_table
 
 DOC = ["msg_partition", "msg_offset"]
@@ -79,10 +81,15 @@ def assign_topics(tokenized: DataFrame, fit: TopicFit | None = None) -> DataFram
     return ops.label_topics(assigned, fit.words).select("post_id", "subreddit", "topic_id", "topic_words")
 
 
-def assign_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dominant topic and topic words of every accepted post id."""
-    accepted = post_ops.accepted(decoded_posts(spark, data_dir))
-    return assign_topics(_tokenized(spark, data_dir, accepted))
+def assign_post_topics(spark: SparkSession, data_dir: str, topics_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Dominant topic and topic words of every accepted post id, inserted into the
+    topic table at ``topics_path`` (a new one by default) for ids that it lacks.
+    Returns that table's rows; rejected posts go to the quarantine with their reason."""
+    accepted = checked_posts(spark, data_dir, quarantine_path).where("reject_reason is null")
+    topics_path = topics_path or f"{work_folder(spark, 'post-topics')}/topics"
+    write_topics(spark, assign_topics(_tokenized(spark, data_dir, accepted)), topics_path)
+    return read_topics(spark, topics_path).select(*TOPIC_COLUMNS)
 
 
 def fit_hashed_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV, JSON and result-table round trips."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -117,3 +118,34 @@ def test_archive_to_processed_headlines(spark, tmp_folder):
     schema = [f for f in schemas.PROCESSED_NEWS.fields if f.name != "line_no"]
     got = read_processed_news(spark, tmp_folder + "/out", schema=type(schemas.PROCESSED_NEWS)(schema)).collect()
     assert {(r.title, r.clean_title, r.sentiment) for r in got} == {(' A "great" day, ', " a great day ", "positive"), (None, None, "neutral")}
+
+
+def test_headline_report_goes_through_csv_files(spark, data_root, tmp_folder):
+    from feedlens.plans.headlines import enrich_headlines, processed_headlines
+
+    odd = f"{data_root}/odd"
+    got = enrich_headlines(spark, odd, tmp_folder)
+    want = processed_headlines(spark, odd)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert read_processed_news(spark, f"{tmp_folder}/processed").count() == want.count()
+
+
+def test_stories_are_published_once(spark, small_dir, tmp_folder):
+    from feedlens.plans.stories import ingest_story_feed
+
+    for _ in range(2):
+        stories = ingest_story_feed(spark, small_dir, f"{tmp_folder}/topic").collect()
+    sent = [json.loads(r.value) for r in spark.read.text(f"{tmp_folder}/topic").collect()]
+    assert len(sent) == len(stories) > 0
+    assert {(m["id"], m["title"], m["url"]) for m in sent} == {(s.id, s.title, s.url) for s in stories}
+
+
+def test_assigned_topics_are_inserted_and_rejected_posts_kept(spark, data_root, tmp_folder):
+    from feedlens.plans.posts import validate_post_rows
+    from feedlens.plans.topics import assign_post_topics
+
+    odd = f"{data_root}/odd"
+    got = assign_post_topics(spark, odd, f"{tmp_folder}/topics", f"{tmp_folder}/quarantine")
+    assert got.count() == read_topics(spark, f"{tmp_folder}/topics").count() > 0
+    rejected = validate_post_rows(spark, odd).where("reject_reason is not null").count()
+    assert spark.read.parquet(f"{tmp_folder}/quarantine").where("reject_reason is not null").count() == rejected > 0
