@@ -155,10 +155,10 @@ def _solve(moments: DataFrame, share: float) -> DataFrame:
 def fit_normal_texts(counts: DataFrame) -> DataFrame:
     """``center`` and ``precision`` of normal texts for every ``lang`` and ``source``.
 
-    ``counts`` has lang, source and the counts of every text.  Sources with fewer
-    than ``SMALL_GROUP`` texts in a language share one estimate, and so do
-    languages with few such texts; fewer than ``FEWEST`` in all give no estimate, and
-    only the fixed rules apply.  Starting from medians, each step keeps the
+    ``counts`` has lang, source and the counts of every text.  A source with fewer
+    than ``SMALL_GROUP`` texts in a language goes by the estimate of the whole language,
+    and a language with fewer by that of the whole table; fewer than ``FEWEST`` in all
+    give no estimate, and only the fixed rules apply.  Starting from medians, each step keeps the
     innermost three quarters of a group and estimates anew from them, which never
     raises the covariance determinant; a last step adds all rows that then look
     normal.  All of it is grouped sums and quantile sketches, so no group has to
@@ -166,14 +166,19 @@ def fit_normal_texts(counts: DataFrame) -> DataFrame:
     """
     rows = counts.where(~base_failed())
     sizes = counts.groupBy("lang", "source").agg(F.count_if(~base_failed()).alias("n"))
-    by_lang = sizes.groupBy("lang").agg(F.sum(F.when(F.col("n") < SMALL_GROUP, F.col("n"))).alias("few"))
+    by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("all"), F.min("n").alias("least"))
+    by_source, whole = F.to_json(F.struct("a.lang", "source")), F.to_json(F.struct("a.lang"))
+    large, common = F.col("n") >= SMALL_GROUP, F.col("all") >= SMALL_GROUP
     named = (sizes.alias("a").join(by_lang.alias("b"), F.expr("a.lang <=> b.lang"))
-             .select("a.lang", "source", F.when(F.col("n") >= SMALL_GROUP, F.to_json(F.struct("a.lang", "source")))
-                     .when(F.col("few") >= SMALL_GROUP, F.to_json(F.struct("a.lang"))).otherwise("").alias("group")))
+             .select("a.lang", "source", F.when(large, by_source).when(common, whole).otherwise("").alias("group"),
+                     F.array_compact(F.array(F.when(large, by_source), F.when(common & (F.col("least") < SMALL_GROUP), whole))).alias("member_of")))
     groups = stored(named, "text-groups")
+    # Every text also counts for the whole table, if some language needs that estimate.
+    table = [] if groups.where(F.col("group") == "").isEmpty() else [F.array(F.lit(""))]
+    member_of = F.concat("member_of", *table)
     x = [F.col(f"x{i}") for i in range(SIZE)]
     rows = (rows.alias("r").join(groups.alias("g"), F.expr("r.lang <=> g.lang and r.source <=> g.source"))
-            .select("group", *[v.alias(f"x{i}") for i, v in enumerate(statistics())]))
+            .select(F.explode(member_of).alias("group"), *[v.alias(f"x{i}") for i, v in enumerate(statistics())]))
     rows = stored(rows, "text-statistics")
     enough = rows.groupBy("group").count().where(F.col("count") >= FEWEST)
 
@@ -194,7 +199,7 @@ def fit_normal_texts(counts: DataFrame) -> DataFrame:
     edge = next(e / 100 for e in range(10_000) if chi2_share(e / 100, SIZE) >= normal)
     far = rows.join(stored(shape, "text-shape"), "group").withColumn("far", _distance(x))
     shape = _solve(_moments(far.where(F.col("far") <= edge), x), normal)
-    return stored(groups.join(shape, "group", "left").drop("group"), "text-norms")
+    return stored(groups.join(shape, "group", "left").drop("group", "member_of"), "text-norms")
 
 
 def judge(counts: DataFrame, norms: DataFrame, limit: float = LIMIT) -> DataFrame:

@@ -75,6 +75,15 @@ def test_outliers_are_rejected_and_normal_texts_stay(spark):
     assert kept == {i for i in range(300) if i % 75}
 
 
+def test_rare_languages_are_judged_by_the_whole_table(spark):
+    rng = np.random.default_rng(3)
+    text = lambda: " ".join("".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(120))
+    # Made up for the test: of five texts in a rare language, one is in capitals with symbols.
+    rows = [(i, text(), "en", "a", 0) for i in range(300)] + [(i, text(), "xx", None, 0) for i in range(300, 304)]
+    rows.append((304, text().upper().replace(" ", " ** "), "xx", "b", 0))
+    assert {r.doc_id for r in quality_rules.keep_good_texts(documents(spark, rows)).collect()} == set(range(304))
+
+
 def test_votes_learn_from_labels(spark, docs):
     # Made up for the test: shouting is labelled bad.
     rows = [(i, f"{'QUIET PLEASE!! NOW!!' if i % 3 == 0 else 'we went home'} {'ABC!!' if i % 3 == 0 else 'and slept'} {i}") for i in range(90)]
