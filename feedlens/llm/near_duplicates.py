@@ -9,6 +9,7 @@ Every link is checked on the whole sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,26 @@ from feedlens.sources.tables import read_table
 
 SHINGLE = 4
 PERCENT = 85
-#: Two sets with a similarity of 0.8 miss all bands once in 10 ** 9, with 0.85 once in 10 ** 12.
-BANDS, ROWS = 40, 4
-SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Two sets of the least similarity miss all bands at most once in 10 ** 9.
+MISSED = 1e-9
+#: At least so many bands; so many rows in each, or fewer if more than ``HASHES`` were needed in all.
+BANDS, ROWS, HASHES = 40, 4, 640
 FANOUT = 8
 BLOCK = 1000
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, and rows in each, bring sets of that similarity together."""
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    for rows in range(ROWS, 0, -1):
+        miss = 1 - (percent / 100) ** rows
+        bands = max(BANDS, math.ceil(math.log(MISSED) / math.log(miss))) if miss else BANDS
+        if bands * rows <= HASHES:
+            break
+    return bands, rows
+
+
 def shingle_sets(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each row, sorted, one row after the other, and
     the row edges.  A text of fewer words is one shingle; without words it has none."""
@@ -53,8 +67,10 @@ def shingle_sets(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.concatenate([[0], np.cumsum(np.bincount(rows[new], minlength=chunk.rows))])
 
 
-def _summaries(texts: DataFrame, size: int) -> DataFrame:
+def _summaries(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, ``set_key`` and the ``bands`` of every text."""
+    n_bands, n_rows = band_shape(percent)
+    seeds = mix(np.arange(1, n_bands * n_rows + 1, dtype=np.uint64)) | np.uint64(1)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,18 +78,18 @@ def _summaries(texts: DataFrame, size: int) -> DataFrame:
                 values, edges = shingle_sets(chunk, size)
                 count = np.diff(edges)
                 some = np.flatnonzero(count)
-                bands = np.zeros((chunk.rows, BANDS), np.uint64)
+                bands = np.zeros((chunk.rows, n_bands), np.uint64)
                 key = np.zeros(chunk.rows, np.uint64)
                 if len(some):
                     starts = edges[some]
                     key[some] = mix(np.add.reduceat(mix(values), starts) + count[some].astype(np.uint64))
-                    for band in range(BANDS):
+                    for band in range(n_bands):
                         code = np.full(len(some), band, np.uint64)
-                        for seed in SEEDS[band * ROWS:(band + 1) * ROWS]:
+                        for seed in seeds[band * n_rows:(band + 1) * n_rows]:
                             code = mix(code + np.minimum.reduceat(values * seed, starts))
                         bands[some, band] = code
                 keep = lambda name: batch.column(name).slice(chunk.first_row, chunk.rows)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(chunk.rows + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(chunk.rows + 1) * n_bands, pa.int32()), pa.array(bands.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays([keep("doc_id"), keep("text_key"), pa.array(count), pa.array(key.view(np.int64)), lists],
                                                  names=["doc_id", "text_key", "n_shingles", "set_key", "bands"])
 
@@ -206,7 +222,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) ->
     null, has no shingles, and its ``group_key`` is null: it is linked with nothing.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    summary = stored(_summaries(texts, size), "shingle-summaries")
+    summary = stored(_summaries(texts, size, percent), "shingle-summaries")
     distinct = summary.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("n_shingles").alias("n_shingles"), F.min(F.struct("text_key", "bands")).alias("t"))
     banded = distinct.select("set_key", F.explode("t.bands").alias("band"))

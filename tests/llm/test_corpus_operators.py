@@ -162,6 +162,16 @@ def test_near_duplicates(spark, docs, none, monkeypatch, block):
         assert near_duplicates.keep_one_of_each_group(none).count() == 0
 
 
+def test_texts_that_are_half_alike_meet(spark):
+    texts = []
+    for i in range(80):
+        same = [f"s{i}x{n}" for n in range(68)]
+        texts += [" ".join(same + [f"{side}{i}x{n}" for n in range(32)]) for side in "ab"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in near_duplicates.keep_one_of_each_group(table, 50).collect()} == set(range(0, 160, 2))
+    assert near_duplicates.band_shape(80) == near_duplicates.band_shape(85) == (40, 4)
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     turns = [(1, s, t, role, text) for s, last in (("chosen", "Yes."), ("rejected", "No.")) for t, role, text in
