@@ -6,6 +6,7 @@ from feedlens.plans import cohorts, entities, headlines, posts, stories, terms,
 from feedlens.streaming import headlines as headline_streams
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming import stories as story_streams
+from feedlens.streaming import topics as topic_streams
 
 REPORTS = {
     # headlines
@@ -40,6 +41,8 @@ REPORTS = {
     "story_first_seen": stories.story_first_seen,
     "latest_story_state": stories.latest_story_state,
     "fetch_retry_outcomes": stories.fetch_retry_outcomes,
+    "story_delivery_audit": stories.story_delivery_audit,
+    "story_echo_in_posts": stories.story_echo_in_posts,
     "approx_story_score_quantiles": stories.approx_story_score_quantiles,
     # terms
     "clean_post_text": terms.clean_post_text,
@@ -65,7 +68,9 @@ REPORTS = {
     "post_topic_mixtures": topics.post_topic_mixtures,
     "assign_post_topics": topics.assign_post_topics,
     "fit_hashed_topics": topics.fit_hashed_topics,
+    "choose_topic_count": topics.choose_topic_count,
     "topic_fits_per_cohort": cohorts.topic_fits_per_cohort,
+    "cohort_topic_stability": cohorts.cohort_topic_stability,
     "topic_counts_by_subreddit": topic_store.topic_counts_by_subreddit,
     "posts_without_topic": topic_store.posts_without_topic,
     # streams
@@ -80,6 +85,7 @@ REPORTS = {
     "running_subreddit_counts": post_streams.running_subreddit_counts,
     "post_topic_stream": post_streams.post_topic_stream,
     "post_nlp_stream": post_streams.post_nlp_stream,
+    "score_posts_with_saved_topics": topic_streams.score_posts_with_saved_topics,
 }
 
 # Reports whose streaming result equals a batch report's reference SQL.

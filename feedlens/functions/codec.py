@@ -53,11 +53,13 @@ def json_integer(parsed: Column, name: str, sql_type: str = "bigint") -> Column:
     return F.when(json_type(parsed, name).isin(*_INTEGER_TYPES), F.try_variant_get(parsed, f"$.{name}", sql_type))
 
 
-def json_string_or_number(parsed: Column, name: str) -> Column:
-    """A JSON string as is, or a JSON number as its decimal text; else null."""
+def json_string_or_number(value: Column | str, parsed: Column, name: str) -> Column:
+    """A JSON string as is, or a JSON number with the digits that it has in ``value``; else null."""
     t = json_type(parsed, name)
-    is_number = t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE")
-    return F.when((t == "STRING") | is_number, F.try_variant_get(parsed, f"$.{name}", "string"))
+    # A VARIANT rounds numbers of more than 38 digits and drops trailing zeros.
+    written = F.from_json(_col(value).cast("string"), f"`{name}` string")[name]
+    return (F.when((t == "STRING") | t.isin(*_INTEGER_TYPES), F.try_variant_get(parsed, f"$.{name}", "string"))
+             .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), written))
 
 
 def encode_message(*cols: Column | str) -> Column:

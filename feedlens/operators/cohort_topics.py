@@ -8,6 +8,8 @@ Small and very large corpora take the same path, and none has to fit in a task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,3 +60,32 @@ def heaviest_terms(terms: DataFrame, corpus: str, k: int, n_terms: int) -> DataF
     top = each.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n_terms)
     words = F.transform(F.array_sort(F.collect_list(F.struct("_rank", "term"))), lambda s: s["term"])
     return top.groupBy(corpus, "topic_id").agg(F.array_join(words, ",").alias("topic_words"))
+
+
+def most_agreement(counts: np.ndarray) -> np.ndarray:
+    """For each k by k table of ``counts``, the largest sum of k entries of which no two
+    share a row or column.
+
+    Rows are taken one after the other; ``best[:, used]`` is the largest sum that fills the
+    columns in the bit set ``used``."""
+    k = counts.shape[1]
+    best = np.zeros((len(counts), 1 << k), counts.dtype)
+    for used in range(1, 1 << k):
+        row = used.bit_count() - 1
+        best[:, used] = np.max([best[:, used ^ 1 << c] + counts[:, row, c] for c in range(k) if used >> c & 1], axis=0)
+    return best[:, -1]
+
+
+def agreement(assigned: DataFrame, corpus: str, first: str, second: str, k: int) -> DataFrame:
+    """Per corpus: ``posts`` and ``kept``, how many of them have paired topics in ``first`` and ``second``
+    when the topics are paired one to one such that the most agree."""
+    cell = (F.col(first) * k + F.col(second)).alias("cell")
+    cells = assigned.groupBy(corpus, cell).agg(F.count("*").alias("n"))
+    tables = cells.groupBy(corpus).agg(F.sum("n").alias("posts"), F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("_n"))
+    table = F.transform(F.sequence(F.lit(0), F.lit(k * k - 1)), lambda c: F.coalesce(F.try_element_at("_n", c), F.lit(0)))
+
+    @F.pandas_udf("long")
+    def kept(tables: pd.Series) -> pd.Series:
+        return pd.Series(most_agreement(np.array(tables.tolist(), np.int64).reshape(-1, k, k)))
+
+    return tables.select(corpus, "posts", kept(table).alias("kept"))

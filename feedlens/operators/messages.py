@@ -36,7 +36,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def with_parsed(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_json`` (the parsed VARIANT) and ``parsed`` (one complete JSON
-    object)."""
+    object).  Of a key that an object repeats, the last value counts; the session's
+    JSON parser is set to allow that."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = parse_json(value_col)
     return (messages.withColumn("_json", parsed)
                     .withColumn("parsed", is_json_object(value_col, F.col("_json"))))
@@ -66,7 +68,7 @@ def decode_posts(messages: DataFrame, keep_rejected: bool = False, dedupe: bool
     j = F.col("_json")
     out = _decoded(messages, [
         F.col("parsed"),
-        json_string_or_number(j, "id").alias("id"),
+        json_string_or_number("value", j, "id").alias("id"),
         json_string(j, "subreddit").alias("subreddit"),
         json_string(j, "title").alias("title"),
         json_string(j, "selftext").alias("selftext"),

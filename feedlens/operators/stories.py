@@ -8,6 +8,8 @@ joins and partial aggregations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +112,26 @@ def score_quantiles(fetches: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: in
                                    F.percentile_approx("score", list(quantiles), accuracy).alias("q"))
     names = [f"p{int(round(x * 100))}" for x in quantiles]
     return q.select("type", "n", *[F.col("q")[i].cast("int").alias(nm) for i, nm in enumerate(names)])
+
+
+def delivery_audit(polls: DataFrame, fetches: DataFrame, messages: DataFrame, n: int = HEAD) -> DataFrame:
+    """Where every story got to on its way from the feed to the topic.
+
+    ``messages`` are decoded story messages.  Each step is counted per story on its own, and
+    the counts are added up, so a story missing from any step keeps its row.  ``state``
+    names the last step that it reached."""
+    listed = poll_heads(polls, n).groupBy("story_id", "poll_id").agg(F.min("polled_at").alias("first_listed_at"))
+    one, steps = F.lit(1).alias, ["polls", "fetches", "failures", "messages"]
+    found = [
+        listed.select("story_id", one("polls"), "first_listed_at"),
+        qualifying_fetches(polls, fetches, n).select("story_id", one("fetches")),
+        fetches.select("story_id", F.col("item").isNull().cast("int").alias("failures")),
+        messages.select(F.col("id").alias("story_id"), one("messages"), F.col("msg_ts").alias("first_message_at")),
+    ]
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).where(F.col("story_id").isNotNull())
+    counts = events.groupBy("story_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in steps],
+        F.min("first_listed_at").alias("first_listed_at"), F.min("first_message_at").alias("first_message_at"))
+    state = (F.when(F.col("messages") > 0, "published").when(F.col("fetches") > 0, "not published")
+             .when(F.col("polls") > 0, "not fetched").otherwise("not listed"))
+    return counts.withColumn("state", state)

@@ -101,6 +101,17 @@ def vocabulary(counts: DataFrame, size: int = 10000) -> DataFrame:
                       "term", "occurrences", "docs")
 
 
+def documents_with_both(tokenized: DataFrame, terms: Sequence[str], tokens_col: str = "tokens") -> DataFrame:
+    """``docs``: how many documents hold both ``term`` and ``other``, for all pairs of the given
+    terms that occur together, each with itself included.
+
+    The list of terms is short, so pairs are counted on every executor before the shuffle."""
+    listed = F.array(*map(F.lit, terms)).cast("array<string>")
+    found = tokenized.select(F.array_intersect(F.col(tokens_col), listed).alias("_found"))
+    pairs = found.select("_found", F.explode("_found").alias("term")).select("term", F.explode("_found").alias("other"))
+    return pairs.groupBy("term", "other").agg(F.count(F.lit(1)).alias("docs"))
+
+
 def idf_weight(doc_freq: Column, n_docs: Column, min_doc_freq: int = 2) -> Column:
     """``ln((N + 1) / (df + 1))``, and 0 for terms in fewer than
     ``min_doc_freq`` documents."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -29,14 +30,13 @@ VOCAB_SIZE = 10000
 NUM_BUCKETS = 10000
 
 
-def vocabulary_features(tokenized: DataFrame, vocab: Sequence[str], tokens_col: str = "tokens",
-                        min_doc_freq: int = 2) -> DataFrame:
-    """Add ``features``: TF-IDF over a fixed vocabulary (term counts, then
-    ``ln((N+1)/(df+1))``, 0 below ``min_doc_freq`` documents)."""
+def fit_weights(tokenized: DataFrame, vocab: Sequence[str], tokens_col: str = "tokens",
+                min_doc_freq: int = 2) -> PipelineModel:
+    """Adds ``_tf``, the counts of the vocabulary's terms, and ``features``: TF-IDF
+    (``ln((N+1)/(df+1))``, 0 below ``min_doc_freq`` documents) with the weights of ``tokenized``."""
     cv = CountVectorizerModel.from_vocabulary(list(vocab), inputCol=tokens_col, outputCol="_tf")
-    counted = cv.transform(tokenized)
-    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=min_doc_freq).fit(counted)
-    return idf.transform(counted).drop("_tf")
+    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=min_doc_freq).fit(cv.transform(tokenized))
+    return PipelineModel(stages=[cv, idf])
 
 
 def hashed_features(tokenized: DataFrame, num_buckets: int = NUM_BUCKETS, tokens_col: str = "tokens",
@@ -81,8 +81,12 @@ def topic_words(described: DataFrame, term_col: str = "term") -> DataFrame:
                                lambda s: s[term_col])).alias("topic_words"))
 
 
-def mixtures(model: LDAModel, features: DataFrame) -> DataFrame:
-    """Add ``mixture`` (array of topic weights) and ``dominant_topic``."""
+def mixtures(model: LDAModel | None, features: DataFrame) -> DataFrame:
+    """Add ``mixture`` (array of topic weights) and ``dominant_topic``.  Without a
+    model, all weights are 0."""
+    if model is None:
+        zeros = F.array_repeat(F.lit(0.0), K)
+        return features.withColumn("mixture", zeros).withColumn("dominant_topic", F.lit(0))
     out = model.transform(features)
     return (out.withColumn("mixture", vector_to_array("topicDistribution"))
                .withColumn("dominant_topic", dominant_topic("mixture"))

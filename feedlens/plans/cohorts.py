@@ -31,18 +31,22 @@ def post_cohorts(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS)
     return ops.cohorts(batch_counts(decoded_posts(spark, data_dir)), min_posts)
 
 
-def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS) -> DataFrame:
-    """A fresh eight-topic model per closed cohort of posts, and every
-    accepted post id's assignment from the earliest cohort holding it.
-
-    The cohorts' tokens are stored once, and all cohorts are fitted together."""
+def closed_cohorts(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS) -> tuple[DataFrame, DataFrame]:
+    """The batches of every closed cohort, and its accepted posts with their tokens; both are stored."""
     posts = decoded_posts(spark, data_dir)
     gate = stored(ops.cohorts(batch_counts(posts), min_posts).where(F.col("cohort_id").isNotNull()), "cohorts")
     accepted = post_ops.accepted(posts).withColumn("batch_id", batch_id("msg_ts"))
     tokenized = term_ops.tokenize(accepted, read_table(spark, data_dir, "stop_words"))
-    members = stored(tokenized.join(gate.select("batch_id", "cohort_id"), "batch_id").select(
+    return gate, stored(tokenized.join(gate.select("batch_id", "cohort_id"), "batch_id").select(
         "cohort_id", *POSITION, "msg_ts", "id", "subreddit", "tokens"), "cohort-posts")
 
+
+def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = MIN_POSTS) -> DataFrame:
+    """A fresh eight-topic model per closed cohort of posts, and every
+    accepted post id's assignment from the earliest cohort holding it.
+
+    The cohorts' tokens are stored once, and all cohorts are fitted together."""
+    _, members = closed_cohorts(spark, data_dir, min_posts)
     weights = cohort_topics.corpus_weights(members, "cohort_id", POSITION, topic_ops.VOCAB_SIZE)
     mixtures, terms = cohort_topics.fit_topics_per_corpus(
         weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, topic_ops.SEED)
@@ -55,3 +59,24 @@ def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = M
             .join(words, ["cohort_id", "topic_id"], "left")
             .select(F.col("id").alias("post_id"), "cohort_id", "subreddit", "topic_id",
                     F.coalesce("topic_words", F.lit("unknown")).alias("topic_words")))
+
+
+def cohort_topic_stability(spark: SparkSession, data_dir: str, seeds: tuple[int, int] = (topic_ops.SEED, topic_ops.SEED + 1000),
+                           min_posts: int = MIN_POSTS) -> DataFrame:
+    """How many posts of each closed cohort keep their dominant topic when the cohort is fitted
+    again with another seed.
+
+    Topic numbers mean nothing across fits, so the topics of both fits are paired one to
+    one such that the most posts agree.  An id counts once per cohort, by its first
+    message there, and only if that message has weighted terms."""
+    gate, members = closed_cohorts(spark, data_dir, min_posts)
+    weights = stored(cohort_topics.corpus_weights(members, "cohort_id", POSITION, topic_ops.VOCAB_SIZE), "cohort-weights")
+    weighted = weights.where("weight > 0").select("cohort_id", *POSITION)
+    assigned = first_by_key(members, ["cohort_id", "id"], post_ops.ARRIVAL, POSITION).join(weighted, ["cohort_id", *POSITION], "left_semi")
+    topic = dominant_topic(F.array(*[f"t{t}" for t in range(topic_ops.K)]))
+    for name, seed in zip(("first", "second"), seeds):
+        mixtures, _ = cohort_topics.fit_topics_per_corpus(weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, seed)
+        assigned = assigned.join(mixtures.select("cohort_id", *POSITION, topic.alias(name)), ["cohort_id", *POSITION])
+    agreed = cohort_topics.agreement(assigned, "cohort_id", "first", "second", topic_ops.K)
+    return (gate.select("cohort_id").distinct().join(agreed, "cohort_id", "left").na.fill(0, ["posts", "kept"])
+            .select("cohort_id", "posts", "kept", F.try_divide("kept", "posts").alias("kept_share")))

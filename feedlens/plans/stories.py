@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import messages as msg
 from feedlens.operators import stories as ops
+from feedlens.operators.entities import gazetteer_entities
+from feedlens.operators.nearby import count_around
+from feedlens.plans.entities import post_entities
 from feedlens.session import stored, work_folder
 from feedlens.sources.news_csv import path_exists
+from feedlens.sources.results import write_quarantine
 from feedlens.sources.tables import read_table
 from feedlens.streaming.sources import message_values, write_messages
 
@@ -34,9 +38,14 @@ def ingest_story_feed(spark: SparkSession, data_dir: str, topic_path: str | None
     return stories
 
 
-def decode_story_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed story messages, flagging values that are not JSON objects."""
-    return msg.decode_story_messages(read_table(spark, data_dir, "story_messages"))
+def decode_story_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed story messages, flagging values that are not JSON objects.  Those are also set
+    aside as they landed, in a quarantine table."""
+    messages = read_table(spark, data_dir, "story_messages")
+    decoded = stored(msg.decode_story_messages(messages), "decoded-stories")
+    unreadable = messages.join(decoded.where(~F.col("parsed")), msg.POSITION, "left_semi")
+    write_quarantine(unreadable.withColumn("reject_reason", F.lit("no JSON object")), quarantine_path or work_folder(spark, "quarantine"), 0)
+    return decoded
 
 
 def unique_story_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +73,22 @@ def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_story_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile score per item type."""
     return ops.score_quantiles(read_table(spark, data_dir, "story_fetches"))
+
+
+def story_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every story with its polls, fetches, failed fetches and messages, and the step at which it was lost."""
+    messages = msg.decode_story_messages(read_table(spark, data_dir, "story_messages"))
+    return ops.delivery_audit(read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "story_fetches"), messages)
+
+
+def story_echo_in_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every name in a story's title, the posts that first mention it in the day before and
+    the day after the story."""
+    stories = ops.ingest_stories(read_table(spark, data_dir, "feed_polls"), read_table(spark, data_dir, "story_fetches"))
+    titled = stories.where("timestamp is not null").select(F.col("id").alias("story_id"), "timestamp", "title")
+    named = gazetteer_entities(titled, read_table(spark, data_dir, "gazetteer"), "title", ["story_id", "timestamp"]).dropDuplicates(
+        ["story_id", "entity_text"])
+    mentions = (post_entities(spark, data_dir, ("id", "msg_ts")).where("id is not null")
+                .groupBy("id", "entity_text").agg(F.min("msg_ts").alias("at")))
+    return count_around(named, mentions, "entity_text").select(
+        "story_id", "entity_text", "entity_label", "timestamp", F.col("before").alias("posts_before"), F.col("after").alias("posts_after"))

@@ -102,3 +102,17 @@ def test_exactly_one_json_object(spark, value, readable):
 
 def test_day_of_an_odd_time_is_null(spark):
     assert one(spark, epoch_seconds_day("v"), "1772323200000000000") is None
+
+
+@pytest.mark.parametrize("value, name, text", [
+    ('{"id": "a", "text": "first", "text": "last"}', "a", "last"),
+    ('{"id": 123456789012345678901234567890123456789012345, "text": ""}', "123456789012345678901234567890123456789012345", ""),
+    ('{"id": 1.0, "text": "x"}', "1.0", "x"), ('{"id": 17, "text": "x"}', "17", "x"), ('{"id": true, "text": "x"}', None, "x"),
+])
+def test_ids_keep_their_digits_and_repeated_keys_their_last_value(spark, value, name, text):
+    import datetime as dt
+
+    from feedlens.operators.messages import decode_posts
+
+    row = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), value)], "msg_partition int, msg_offset long, msg_ts timestamp, value string")
+    assert [(r.id, r.text) for r in decode_posts(row).collect()] == [(name, text)]
