@@ -85,6 +85,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return covered.join(items, "text_key", "left")
 
 
+FOUND = ["n_words", "n_hit", "item_ids", "contaminated"]
+
+
+def _with_hits(docs: DataFrame, benchmark: DataFrame, one_in: int) -> DataFrame:
+    """Every row of ``docs`` as struct ``row``, next to the columns ``FOUND``."""
+    hits = stored(benchmark_hits(docs, benchmark), "benchmark-hits")
+    rows = docs.select(F.struct("*").alias("row"), F.md5("text").alias("text_key"),
+                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    return (rows.join(hits, "text_key", "left")
+            .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long"))
+            .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
+            .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))))
+
+
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``: whether at
     least one word in ``one_in``, and at least one at all, lies in a shared window.
@@ -93,14 +107,13 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -
     windows.  Copies of a text are examined once.  Items may repeat; a null
     item id is left out of ``item_ids``.  Columns of these names are replaced.
     """
-    docs = docs.drop("n_words", "n_hit", "item_ids", "contaminated")
-    hits = stored(benchmark_hits(docs, benchmark), "benchmark-hits")
-    counted = docs.withColumn("text_key", F.md5("text")).withColumn(
-        "n_words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    return (counted.join(hits, "text_key", "left").drop("text_key")
-            .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long"))
-            .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in FOUND]
+    return _with_hits(docs, benchmark, one_in).select(*own, *FOUND)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with their columns unchanged."""
+    return _with_hits(docs, benchmark, one_in).where("not contaminated").select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

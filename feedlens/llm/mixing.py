@@ -17,6 +17,7 @@ from feedlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_PASSES = 3
+MIXED = ["size", "source_size", "target", "positions"]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
@@ -61,12 +62,25 @@ def mix_sources(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     A source is passed over in a random but reproducible order as often as its
     target needs; the last pass stops where the target is reached, to within half
     a document.  Null and wordless texts have size 0 and are not taken.  A null
-    source is a source.  Repeated rows count as rows of their own.
+    source is a source.  Repeated rows count as rows of their own.  Columns of these
+    names are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "positions")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    mixed = _mixed_rows(docs, seed, **options)
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in MIXED]
+    return mixed.select(*own, *MIXED)
+
+
+def mix_in_order(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, in training order, with their columns unchanged."""
+    return training_order(_mixed_rows(docs, seed, **options)).select("row.*")
+
+
+def _mixed_rows(docs: DataFrame, seed: int, **options) -> DataFrame:
+    """Every row of ``docs`` as struct ``row``, next to the columns ``MIXED``."""
     keys = [F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
-    return mix_sized(sized, F.xxhash64(*keys, F.lit(seed)), **options)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return mix_sized(docs.select(F.struct("*").alias("row"), "source", size.alias("size"), F.xxhash64(*keys, F.lit(seed)).alias("key")),
+                     F.col("key"), **options)
 
 
 def mix_sized(sized: DataFrame, order: Column, **options) -> DataFrame:

@@ -248,16 +248,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) ->
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """``docs`` without near duplicates: of each group, the row with the smallest ``doc_id``
-    stays (null last; then the smaller text hash).  Texts without words all stay."""
+    stays (null last; then the smaller text hash), with its columns unchanged.  Texts
+    without words all stay."""
     groups = stored(group_near_duplicates(docs, percent, size), "near-duplicates")
     rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
     first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(rank).alias("r")).select(
         F.col("r.doc_id").alias("_id"), F.col("r.text_key").alias("_text"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("_key"))
     without = groups.where("group_key is null").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
     match = F.expr("doc_id <=> _id and _key = _text")
     one = keyed.join(first, match).dropDuplicates(["doc_id", "_key"])
-    return one.unionByName(keyed.join(without, match)).drop("_id", "_text", "_key")
+    return one.unionByName(keyed.join(without, match)).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.ordering import running_totals
@@ -40,28 +40,37 @@ def permute(numbers: np.ndarray, count: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, order: list[Column] | None = None, stretches: int = 1) -> DataFrame:
     """``docs`` with ``shard`` (0 .. shards - 1) and ``slot`` (its place there, from
     0 without gaps).  Shard sizes differ by one row at most.
 
     Rows are numbered in the order of a hash of their values, so the same table
     gives the same shards however its files are laid out; fully equal rows are
-    interchangeable.  Nulls count as values; an empty table stays empty.  Columns
-    named ``shard``, ``slot`` or ``row_no`` are replaced.
+    interchangeable.  With an ``order``, such as that of a curriculum, rows are only
+    shuffled within each of so many equal ``stretches`` of it, and slots follow the
+    order.  Nulls count as values; an empty table stays empty.  Columns named
+    ``shard`` or ``slot`` are replaced.
     """
-    docs = docs.drop("shard", "slot", "row_no")
-    values = [F.col(f"`{c}`") for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
-    numbered = running_totals(docs, [F.xxhash64(*values, *[v.isNull() for v in values])])
+    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    values = [F.col(f"`{c}`") for c, kind in docs.dtypes if c in own and not kind.startswith(("map", "variant"))]
+    by = [F.xxhash64(*values, *[v.isNull() for v in values])] if order is None else order
+    keys = {f"key{i}": c for i, c in enumerate(by)}
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), *[c.alias(k) for k, c in keys.items()])
+    numbered = running_totals(rows, [F.col(k) for k in keys])
     count = numbered.count()
+    stretch = max(1, -(-count // stretches))
 
     @F.pandas_udf("long")
     def place(row_no: pd.Series) -> pd.Series:
-        return pd.Series(permute(row_no.to_numpy(), count, seed))
+        number = row_no.to_numpy()
+        part, out = number // stretch, np.empty(len(number), np.int64)
+        for k in np.unique(part).tolist():
+            start = k * stretch
+            out[part == k] = start + permute(number[part == k] - start, min(stretch, count - start), seed + k)
+        return pd.Series(out)
 
-    return (numbered.withColumn("_place", place("row_no"))
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards))
-            .drop("_place", "row_no"))
+    placed = numbered.select("row", place("row_no").alias("place"))
+    return placed.select("row.*", (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
