@@ -8,9 +8,10 @@ it.  All but the last return the columns of the input documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.llm.decontamination import mark_contaminated
-from feedlens.llm.mixing import mix_sources, training_order
+from feedlens.llm.decontamination import drop_contaminated
+from feedlens.llm.mixing import mix_in_order
 from feedlens.llm.near_duplicates import keep_one_of_each_group
 from feedlens.llm.quality_rules import keep_good_texts
 from feedlens.llm.sharding import shuffle_into_shards
@@ -18,6 +19,8 @@ from feedlens.session import stored
 from feedlens.sources.tables import read_table
 
 SHARDS = 16
+#: Training goes through so many steps of the curriculum; rows are shuffled within each.
+STRETCHES = 100
 
 
 def drop_bad_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +35,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a notable share of benchmark passages."""
-    return mark_contaminated(docs, read_table(spark, sf_dir, "benchmark")).where("not contaminated").select(docs.columns)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources reach their weights, in training order."""
-    return training_order(mix_sources(docs)).select(docs.columns)
+    return mix_in_order(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle into shards of equal row counts."""
-    return shuffle_into_shards(docs, SHARDS)
+    """Shuffle into shards of equal row counts that follow the training order.
+
+    ``docs`` is read from the files of the step before, whose names and rows are in that order."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    return shuffle_into_shards(docs, SHARDS, order=[part, F.col("_metadata.file_name"), F.col("_metadata.row_index")], stretches=STRETCHES)
 
 
 STAGES = [
