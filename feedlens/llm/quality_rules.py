@@ -219,11 +219,14 @@ def keep_good_texts(docs: DataFrame) -> DataFrame:
     Null, empty and very short texts fail the fixed rules.  Null languages and
     sources form groups like any other.  Equal rows share their verdict.
     """
-    counted = lambda cols: docs.select(*cols, text_counts("text").alias("_c"))
-    flat = [F.col(f"_c.{c}").alias(c) for c in COUNTS]
-    norms = fit_normal_texts(stored(counted(["lang", "source"]).select("lang", "source", *flat), "text-counts"))
-    row = counted([F.struct("*").alias("_row")]).select("_row", "_row.lang", "_row.source", *flat)
-    return judge(row, norms).where("kept").select("_row.*")
+    key = ["text_key", "lang", "source"]
+    texts = docs.select(F.md5("text").alias("text_key"), "lang", "source", text_counts("text").alias("c"))
+    counts = stored(texts.select(*key, "c.*"), "text-counts")
+    bad = judge(counts, fit_normal_texts(counts)).where("not kept").select(key).distinct().alias("b")
+    # Rejected texts grow with the corpus, so they are never broadcast.
+    rows = docs.select(F.struct("*").alias("row"), F.md5("text").alias("text_key"), "lang", "source").alias("r")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in key]
+    return rows.join(bad.hint("merge"), same, "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
