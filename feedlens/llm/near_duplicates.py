@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.ordering import running_totals
-from feedlens.llm.text_arrays import LOWER, Chunk, chunks, mix, shingle_hashes
+from feedlens.llm.text_arrays import LOWER, Chunk, chunks, in_small_batches, mix, shingle_hashes
 from feedlens.session import stored
 from feedlens.sources.tables import read_table
 
@@ -221,7 +221,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) ->
     steps, share a group key.  Equal sets are examined once.  A text without words, or a
     null, has no shingles, and its ``group_key`` is null: it is linked with nothing.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     summary = stored(_summaries(texts, size, percent), "shingle-summaries")
     distinct = summary.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("n_shingles").alias("n_shingles"), F.min(F.struct("text_key", "bands")).alias("t"))

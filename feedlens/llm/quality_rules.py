@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.text_arrays import SPACE, Chunk, chunks, mix, shingle_hashes
+from feedlens.llm.text_arrays import SPACE, Chunk, chunks, in_small_batches, mix, shingle_hashes
 from feedlens.session import stored
 from feedlens.sources.tables import read_table
 
@@ -220,7 +220,7 @@ def keep_good_texts(docs: DataFrame) -> DataFrame:
     sources form groups like any other.  Equal rows share their verdict.
     """
     key = ["text_key", "lang", "source"]
-    texts = docs.select(F.md5("text").alias("text_key"), "lang", "source", text_counts("text").alias("c"))
+    texts = in_small_batches(docs).select(F.md5("text").alias("text_key"), "lang", "source", text_counts("text").alias("c"))
     counts = stored(texts.select(*key, "c.*"), "text-counts")
     bad = judge(counts, fit_normal_texts(counts)).where("not kept").select(key).distinct().alias("b")
     # Rejected texts grow with the corpus, so they are never broadcast.

@@ -8,9 +8,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Working arrays take some fifty times this much memory.
 CHUNK_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -102,6 +104,13 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 30) -> I
         row = stop
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` as it is, in a session that hands texts to Python a few megabytes at a time.
+    Spark's own limit counts rows, and texts can be long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def shingle_hashes(words: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` consecutive words of one row, and the index of
     its first word."""
