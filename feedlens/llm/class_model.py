@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.text_arrays import LOWER, Chunk, chunks, mix
+from feedlens.llm.text_arrays import LOWER, Chunk, chunks, in_small_batches, mix, shared_value
 from feedlens.session import stored
 from feedlens.sources.tables import read_table
 
@@ -39,7 +39,7 @@ END = np.int64(ENDINGS)
 #: Stands for the class of a word that a task does not hold.
 OPEN = 255
 #: Neighbours are added up for so many tokens at a time, and for words with about so many tokens in one group.
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 1_000_000
 TOKENS_A_GROUP = 2_000_000
 
 
@@ -68,13 +68,13 @@ def count_words(texts: DataFrame) -> DataFrame:
             for chunk in chunks(batch.column("text")):
                 held.append(tokens(chunk)[0])
                 size += len(held[-1])
-                if size > 8_000_000:
+                if size > 2_000_000:
                     yield summed()
                     held, size = [], 0
         if held:
             yield summed()
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return in_small_batches(texts).select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _weighted_log(x: np.ndarray) -> np.ndarray:
@@ -176,7 +176,7 @@ def _links(texts: DataFrame, model: ClassModel) -> DataFrame:
     """What clustering needs to know of the texts at its start.  With ``side`` 0, the pair of
     types ``a`` occurs ``b`` times.  With 1 or 2, the word ``a`` stands once before or after
     ``b``, a word that the model does not hold."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = shared_value(texts.sparkSession, model)
     kinds = OWN_TYPES + 1024
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,8 +186,8 @@ def _links(texts: DataFrame, model: ClassModel) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 word = tokens(chunk)[0]
-                at, held = shared.value.find(word)
-                kind = shared.value.types(word, at, held)
+                at, held = shared().find(word)
+                kind = shared().types(word, at, held)
                 pair, n = np.unique(np.roll(kind, 1) * kinds + kind, return_counts=True)
                 pairs[pair] += n
                 rare = np.flatnonzero(~held)
@@ -203,7 +203,7 @@ def _neighbours(texts: DataFrame, links: DataFrame, classes: DataFrame, model: C
     """How often each class stands after and before each word, for a group of words a row:
     ``words``, their classes ``own``, and the counts ``n`` at ``place`` in a table with a row
     for each word.  ``follow`` adds up how often classes follow the group's classes."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = shared_value(texts.sparkSession, model)
     groups = np.uint64(1 + model.train_tokens // TOKENS_A_GROUP)
     kinds = 3 * CLASSES
     names = ["part", "word", "kind", "n"]
@@ -217,7 +217,7 @@ def _neighbours(texts: DataFrame, links: DataFrame, classes: DataFrame, model: C
             [pa.array(part.astype(np.int64)), *[pa.array([x.tobytes() for x in c[:len(part)]], pa.binary()) for c in columns]], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, found, rare, size = shared.value, [], [], 0
+        m, found, rare, size = shared(), [], [], 0
 
         def summed() -> pa.RecordBatch:
             key, n = np.unique(np.concatenate(found), return_counts=True)
@@ -308,12 +308,12 @@ def fit_class_model(texts: DataFrame, vocabulary: DataFrame) -> ClassModel:
     pairs[counted.column("a").to_numpy()] = counted.column("n").to_numpy()
     home = exchange(pairs.reshape(kinds, kinds))
     model.unseen = home[OWN_TYPES:]
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = shared_value(texts.sparkSession, model)
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word = batch.column("word").to_numpy()
-            kind = home[shared.value.types(word, *shared.value.find(word))]
+            kind = home[shared().types(word, *shared().find(word))]
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(kind.astype(np.int32))], names=["word", "n", "class"])
 
     classes = stored(vocabulary.select("word", "n").mapInArrow(start, "word long, n long, class int"), "word-classes")
@@ -349,11 +349,11 @@ def score_texts(docs: DataFrame, model: ClassModel, vocabulary: DataFrame) -> Da
     and the model's table; each of them is rare there, so no key is hot.  A null text has
     just its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, classes=None))
+    shared = shared_value(docs.sparkSession, replace(model, classes=None))
     flat = -float(np.log10(model.train_tokens + UNSEEN * (model.distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, place = shared.value, TaskContext.get().partitionId() << 40
+        m, place = shared(), TaskContext.get().partitionId() << 40
         for batch in batches:
             others = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "text"]
             for chunk in chunks(batch.column("text")):
@@ -388,7 +388,7 @@ def score_texts(docs: DataFrame, model: ClassModel, vocabulary: DataFrame) -> Da
                   F.array_sort(F.collect_list(F.struct("at", F.coalesce("class", unseen).alias("class")))).alias("_found")))
 
     def add_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = shared()
         end = m.group[m.find(np.array([END]))[0][0]]
         for batch in batches:
             column = {n: batch.column(i) for i, n in enumerate(batch.schema.names) if n in ("_classes", "_found", "n_tokens")}

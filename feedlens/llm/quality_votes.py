@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.text_arrays import LOWER, Chunk, chunks, mix
+from feedlens.llm.text_arrays import LOWER, Chunk, chunks, mix, shared_value
 from feedlens.sources.tables import read_table
 
 SAMPLE = 4096
@@ -97,11 +97,11 @@ def fit_voters(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Vote
 
 def quality_score(text: Column, voters: Voters) -> Column:
     """Score from 0 to 1 of whole texts; a null text counts as empty."""
-    model = SparkSession.active().sparkContext.broadcast(voters)
+    model = shared_value(SparkSession.active(), voters)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.value.score(term_counts(c)) for c in chunks(texts, rows=ROWS)]
+        parts = [model().score(term_counts(c)) for c in chunks(texts, rows=ROWS)]
         return pa.array(np.concatenate(parts).astype(float) if parts else np.zeros(0))
 
     return score(text)

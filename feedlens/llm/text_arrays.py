@@ -3,12 +3,15 @@ at once, without a Python object per word."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 #: Working arrays take some fifty times this much memory.
 CHUNK_BYTES = 1 << 19
@@ -111,6 +114,20 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def shared_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives tasks ``value``, broadcast together with the code of its class,
+    so that executors need no copy of this package."""
+    data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    kept: list[Any] = []
+
+    def load() -> Any:
+        if not kept:
+            kept.append(pickle.loads(data.value))
+        return kept[0]
+
+    return load
+
+
 def shingle_hashes(words: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` consecutive words of one row, and the index of
     its first word."""
