@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from feedlens.plans import cohorts, entities, headlines, posts, stories, terms, topic_store, topics
+from feedlens.plans import backfill, cohorts, entities, headlines, posts, stories, terms, topic_store, topics
+from feedlens.streaming import headline_flow
 from feedlens.streaming import headlines as headline_streams
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming import stories as story_streams
@@ -24,6 +25,7 @@ REPORTS = {
     "keyword_trend_by_day": headlines.keyword_trend_by_day,
     "approx_top_headline_keywords": headlines.approx_top_headline_keywords,
     "headline_domain_counts": headlines.headline_domain_counts,
+    "feed_to_served_headlines": headline_flow.feed_to_served_headlines,
     # posts
     "decode_post_messages": posts.decode_post_messages,
     "validate_post_rows": posts.validate_post_rows,
@@ -33,6 +35,7 @@ REPORTS = {
     "approx_distinct_posts_per_subreddit": posts.approx_distinct_posts_per_subreddit,
     "post_batch_sizes": posts.post_batch_sizes,
     "post_cohorts": cohorts.post_cohorts,
+    "backfill_post_results": backfill.backfill_post_results,
     # stories
     "poll_heads": stories.poll_heads,
     "ingest_story_feed": stories.ingest_story_feed,
