@@ -35,17 +35,18 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def encode_ids(ids: np.ndarray) -> dict[str, bytes]:
     """``ids`` as ``ranked`` (distinct ids, most frequent first), ``control`` and ``data``."""
-    distinct, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(distinct), np.uint32)
-    rank[order] = np.arange(len(distinct), dtype=np.uint32)
-    values = rank[place]
+    count = np.bincount(ids)
+    distinct = np.flatnonzero(count)
+    ranked = distinct[np.argsort(-count[distinct], kind="stable")]
+    rank = np.empty(len(count), np.uint32)
+    rank[ranked] = np.arange(len(ranked), dtype=np.uint32)
+    values = rank[ids]
     size = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
     fours = np.ones(-len(values) % 4 + len(values), np.uint8)
     fours[:len(values)] = size
     control = ((fours.reshape(-1, 4) - 1) << np.array([0, 2, 4, 6], np.uint8)).sum(1).astype(np.uint8)
     data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
-    return {"ranked": distinct[order].astype("<u4").tobytes(), "control": control.tobytes(), "data": data.tobytes()}
+    return {"ranked": ranked.astype("<u4").tobytes(), "control": control.tobytes(), "data": data.tobytes()}
 
 
 def decode_ids(ranked: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -113,7 +114,7 @@ class WordEncoder:
         new = [w for w in words if w not in self.place]
         for at in range(0, len(new), 50_000):
             some = new[at:at + 50_000]
-            found = [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             self.place.update(zip(some, range(len(self.place), len(self.place) + len(some))))
             self.sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
             self.ids.append(np.fromiter((i for ids in found for i in ids), np.uint32))
@@ -125,14 +126,13 @@ class WordEncoder:
         parts = cut_texts(texts, self.names)
         counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = parts.flatten().dictionary_encode()
-        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        sizes, ids = self.sizes[0], self.ids[0]
-        start = (np.cumsum(sizes) - sizes)[place]
-        size = sizes[place]
-        ends = np.cumsum(size)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
-        per_text = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        return ids[at], np.diff(per_text)
+        place = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+        # As byte strings, the ids of each part are copied in one go.
+        edges = np.concatenate([[0], np.cumsum(self.sizes[0])]) * 4
+        known = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(self.ids[0])])
+        _, ends, ids = known.take(pa.array(place)).buffers()
+        per_text = np.frombuffer(ends, np.int64)[np.concatenate([[0], np.cumsum(counts)])] // 4
+        return np.frombuffer(ids, np.uint32, per_text[-1]), np.diff(per_text)
 
 
 def _pieces(column: pa.Array) -> Iterator[pa.Array]:
