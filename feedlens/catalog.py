@@ -46,6 +46,7 @@ REPORTS = {
     "fetch_retry_outcomes": stories.fetch_retry_outcomes,
     "story_delivery_audit": stories.story_delivery_audit,
     "story_echo_in_posts": stories.story_echo_in_posts,
+    "restore_headline_times": stories.restore_headline_times,
     "approx_story_score_quantiles": stories.approx_story_score_quantiles,
     # terms
     "clean_post_text": terms.clean_post_text,
@@ -64,6 +65,7 @@ REPORTS = {
     "top_entities_per_subreddit": entities.top_entities_per_subreddit,
     "entity_mentions_by_day": entities.entity_mentions_by_day,
     "unpack_entity_strings": entities.unpack_entity_strings,
+    "serve_post_records": entities.serve_post_records,
     "extract_post_entities_model": entities.extract_post_entities_model,
     "entity_tagger_unlisted_names": entities.entity_tagger_unlisted_names,
     # topics

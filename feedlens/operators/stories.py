@@ -135,3 +135,15 @@ def delivery_audit(polls: DataFrame, fetches: DataFrame, messages: DataFrame, n:
     state = (F.when(F.col("messages") > 0, "published").when(F.col("fetches") > 0, "not published")
              .when(F.col("polls") > 0, "not fetched").otherwise("not listed"))
     return counts.withColumn("state", state)
+
+
+def restore_times(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+    """``lines`` (with ``title`` and ``url``) with the creation ``time`` of the fetched items of
+    exactly that title and url, missing ones read as ``''``, and a ``status``: ``restored``,
+    ``ambiguous`` if their times differ, or ``unmatched``.  A line without title and url matches nothing."""
+    text = lambda name: F.coalesce(F.col("item")[name], F.lit("")).alias(name)
+    known = (fetches.where("item.time is not null").select(text("title"), text("url"), F.col("item.time").alias("at"))
+             .where("title <> '' or url <> ''").groupBy("title", "url").agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    status = F.when(F.col("first").isNull(), "unmatched").when(F.col("first") < F.col("last"), "ambiguous").otherwise("restored")
+    return (lines.join(known, ["title", "url"], "left").withColumn("status", status)
+            .select(*lines.columns, F.when(F.col("status") == "restored", F.col("first").cast("string")).otherwise("").alias("time"), "status"))

@@ -12,10 +12,11 @@ from feedlens.operators.entities import gazetteer_entities
 from feedlens.operators.nearby import count_around
 from feedlens.plans.entities import post_entities
 from feedlens.session import stored, work_folder
-from feedlens.sources.news_csv import path_exists
+from feedlens.sources.news_csv import append_raw_news, path_exists
 from feedlens.sources.results import write_quarantine
 from feedlens.sources.tables import read_table
 from feedlens.streaming.sources import message_values, write_messages
+from feedlens.streaming.stories import to_raw_news
 
 
 def poll_heads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,14 @@ def story_echo_in_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                 .groupBy("id", "entity_text").agg(F.min("msg_ts").alias("at")))
     return count_around(named, mentions, "entity_text").select(
         "story_id", "entity_text", "entity_label", "timestamp", F.col("before").alias("posts_before"), F.col("after").alias("posts_after"))
+
+
+def restore_headline_times(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Archive lines that lost their time, with that of the fetched story of the same title and
+    url.  A line stays without a time if no story matches or if their times differ.  The
+    repaired lines also go to the CSV archive ``archive_path`` (a new one by default)."""
+    messages = msg.decode_story_messages(read_table(spark, data_dir, "story_messages"))
+    lines = to_raw_news(messages.where("parsed")).drop("time")
+    restored = stored(ops.restore_times(lines, read_table(spark, data_dir, "story_fetches")), "restored-headlines")
+    append_raw_news(restored, archive_path or f"{work_folder(spark, 'restored-archive')}/archive")
+    return restored
