@@ -48,7 +48,7 @@ def score_posts_with_saved_topics(spark: SparkSession, data_dir: str, until: dt.
     if not has_topics(spark, f"{folder}/topics"):
         early = decoded_posts(spark, data_dir).where(F.col("msg_ts") < F.lit(until))
         fit = fit_topics(weigh_terms(with_tokens(spark, data_dir, early)))
-        save_topics(f"{folder}/topics", [*fit.corpus.weights.stages, fit.model] if fit.model else [], fit.words)
+        save_topics(f"{folder}/topics", fit.corpus.weights, fit.model, fit.words)
     later = table_stream(spark, data_dir, "post_messages").where(F.col("msg_ts") >= F.lit(until))
     run_until_done(score_stream(later, read_table(spark, data_dir, "stop_words"), f"{folder}/topics", folder))
     scores = f"{folder}/scores"

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from feedlens.operators import cohort_topics
-from feedlens.operators.topics import label_topics
+from feedlens.operators.topics import describe, fit_lda, label_topics, mixtures
 from feedlens.plans import cohorts, terms, topics
 
 
@@ -88,3 +89,19 @@ def test_cohort_fits(spark, small_dir):
         assert len(v) == 1
         w = next(iter(v))
         assert w == "unknown" or len(w.split(",")) == 6
+
+
+def test_topics_of_sparse_weights(spark):
+    # Made up for the test: each document uses one half of 40 terms; every fifth has none.
+    rng = np.random.default_rng(5)
+    rows = [(d, Vectors.sparse(40, [] if d % 5 == 4 else sorted((int(t) + 20 * (d % 2), 2.5) for t in rng.choice(20, 8, False)))) for d in range(200)]
+    docs = spark.createDataFrame(rows, ["doc", "features"]).repartition(7)
+    model = fit_lda(docs, k=2)
+    halves = {frozenset(r.term_index // 20 for r in describe(model).collect() if r.topic_id == t) for t in (0, 1)}
+    assert halves == {frozenset([0]), frozenset([1])}
+    found = {r.doc: r for r in mixtures(model, docs).collect()}
+    assert all(r.mixture == [0, 0] if d % 5 == 4 else sum(r.mixture) == pytest.approx(1) for d, r in found.items())
+    side = {d % 2: r.dominant_topic for d, r in found.items() if d % 5 < 4}
+    assert side[0] != side[1] and all(r.dominant_topic == side[d % 2] for d, r in found.items() if d % 5 < 4)
+    # Another split into tasks changes nothing but the last digits.
+    assert fit_lda(docs.coalesce(1), k=2).topics == pytest.approx(model.topics, rel=1e-3)
