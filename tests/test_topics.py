@@ -105,3 +105,23 @@ def test_topics_of_sparse_weights(spark):
     assert side[0] != side[1] and all(r.dominant_topic == side[d % 2] for d, r in found.items() if d % 5 < 4)
     # Another split into tasks changes nothing but the last digits.
     assert fit_lda(docs.coalesce(1), k=2).topics == pytest.approx(model.topics, rel=1e-3)
+
+
+def test_small_and_large_corpora_get_the_same_topics(spark, monkeypatch):
+    # Two corpora of invented words, one of them beyond what a task fits by itself.
+    rng = np.random.default_rng(4)
+    rows = [(c, d, f"w{t}", float(rng.random() + 0.1)) for c, n in ((1, 10), (2, 40)) for d in range(n) for t in rng.choice(30, 8, False)]
+    weights = spark.createDataFrame(rows, "corpus int, doc int, term string, weight double")
+    fits = []
+    for small in (10**6, 100, 0):
+        monkeypatch.setattr(cohort_topics, "SMALL", small)
+        fits.append([{tuple(r)[:2]: tuple(r)[2:] for r in df.collect()}
+                     for df in cohort_topics.fit_topics_per_corpus(weights, "corpus", ["doc"], 3, 4, 7)])
+    for fit in fits[1:]:
+        for found, first in zip(fit, fits[0]):
+            assert found.keys() == first.keys() and all(found[key] == pytest.approx(first[key]) for key in first)
+    monkeypatch.setattr(cohort_topics, "SMALL", 10**6)
+    heavy = cohort_topics.fit_topics_per_corpus(weights, "corpus", ["doc"], 3, 4, 7, 2)[1]
+    words = [sorted(map(tuple, cohort_topics.heaviest_terms(t, "corpus", 3, 2).collect())) for t in
+             (heavy, cohort_topics.fit_topics_per_corpus(weights, "corpus", ["doc"], 3, 4, 7)[1])]
+    assert heavy.count() < len(fits[0][1]) and words[0] == words[1]
