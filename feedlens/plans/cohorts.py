@@ -49,7 +49,7 @@ def topic_fits_per_cohort(spark: SparkSession, data_dir: str, min_posts: int = M
     _, members = closed_cohorts(spark, data_dir, min_posts)
     weights = cohort_topics.corpus_weights(members, "cohort_id", POSITION, topic_ops.VOCAB_SIZE)
     mixtures, terms = cohort_topics.fit_topics_per_corpus(
-        weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, topic_ops.SEED)
+        weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, topic_ops.SEED, topic_ops.N_TERMS)
     words = cohort_topics.heaviest_terms(terms, "cohort_id", topic_ops.K, topic_ops.N_TERMS)
 
     first = first_by_key(members, "id", ["cohort_id", *post_ops.ARRIVAL], ["cohort_id", "subreddit", *POSITION])
@@ -75,7 +75,7 @@ def cohort_topic_stability(spark: SparkSession, data_dir: str, seeds: tuple[int,
     assigned = first_by_key(members, ["cohort_id", "id"], post_ops.ARRIVAL, POSITION).join(weighted, ["cohort_id", *POSITION], "left_semi")
     topic = dominant_topic(F.array(*[f"t{t}" for t in range(topic_ops.K)]))
     for name, seed in zip(("first", "second"), seeds):
-        mixtures, _ = cohort_topics.fit_topics_per_corpus(weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, seed)
+        mixtures, _ = cohort_topics.fit_topics_per_corpus(weights, "cohort_id", POSITION, topic_ops.K, topic_ops.MAX_ITER, seed, 0)
         assigned = assigned.join(mixtures.select("cohort_id", *POSITION, topic.alias(name)), ["cohort_id", *POSITION])
     agreed = cohort_topics.agreement(assigned, "cohort_id", "first", "second", topic_ops.K)
     return (gate.select("cohort_id").distinct().join(agreed, "cohort_id", "left").na.fill(0, ["posts", "kept"])
