@@ -116,3 +116,13 @@ def test_ids_keep_their_digits_and_repeated_keys_their_last_value(spark, value,
 
     row = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), value)], "msg_partition int, msg_offset long, msg_ts timestamp, value string")
     assert [(r.id, r.text) for r in decode_posts(row).collect()] == [(name, text)]
+
+
+def test_partitions_follow_the_number_of_messages(spark, monkeypatch):
+    from feedlens.operators import messages
+
+    landed = spark.range(500).selectExpr("cast(id % 3 as int) msg_partition", "id msg_offset", "timestamp_seconds(id) msg_ts",
+                                         """concat('{"id": "', id, '", "text": "made up"}') value""")
+    monkeypatch.setattr(messages, "TASK_MESSAGES", 20)
+    posts = messages.decode_posts(landed.unionByName(landed.limit(100)))
+    assert posts.count() == 500 and posts.rdd.getNumPartitions() == 30
