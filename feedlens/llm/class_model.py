@@ -199,6 +199,21 @@ def _links(texts: DataFrame, model: ClassModel) -> DataFrame:
     return texts.select("text").mapInArrow(count, "a long, b long, side int")
 
 
+def _sums_by_word(word: np.ndarray, kind: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The columns of ``_neighbours`` for the words of one group.  ``kind`` is the class after a
+    word, the class before it, or its own class, in this order.  Only counts above 0 take memory:
+    most words stand beside few classes."""
+    kinds = 3 * CLASSES
+    words, at = np.unique(word, return_inverse=True)
+    place, at = np.unique(at * kinds + kind, return_inverse=True)
+    n, (at, kind) = np.bincount(at, n).astype(np.int64), np.divmod(place, kinds)
+    known, beside, after = kind >= 2 * CLASSES, kind < 2 * CLASSES, kind < CLASSES
+    own = np.zeros(len(words), np.uint8)
+    own[at[known]] = kind[known] - 2 * CLASSES
+    follow = np.bincount(own[at[after]].astype(np.int64) * CLASSES + kind[after], n[after], CLASSES * CLASSES)
+    return words, own, (at * 2 * CLASSES + kind)[beside], n[beside], follow
+
+
 def _neighbours(texts: DataFrame, links: DataFrame, classes: DataFrame, model: ClassModel) -> DataFrame:
     """How often each class stands after and before each word, for a group of words a row:
     ``words``, their classes ``own``, and the counts ``n`` at ``place`` in a table with a row
@@ -255,14 +270,9 @@ def _neighbours(texts: DataFrame, links: DataFrame, classes: DataFrame, model: C
             yield packed(*map(np.concatenate, zip(*held)), np.ones(size))
 
     def add_up(table: pa.Table) -> pa.Table:
-        word, kind, n = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(names[1:], (np.int64, np.uint8, np.uint32)))
-        words, at = np.unique(word, return_inverse=True)
-        sums = np.bincount(at * kinds + kind, n, len(words) * kinds).reshape(-1, kinds)
-        own, beside = sums[:, 2 * CLASSES:].argmax(1), sums[:, :2 * CLASSES].ravel()
-        place = np.flatnonzero(beside)
-        follow = np.eye(CLASSES)[own].T @ sums[:, :CLASSES]
-        return pa.table({"words": [words.tobytes()], "own": [own.astype(np.uint8).tobytes()], "place": [place.tobytes()],
-                         "n": [beside[place].astype(np.int64).tobytes()], "follow": [follow.ravel()]})
+        columns = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in zip(names[1:], (np.int64, np.uint8, np.uint32)))
+        *sums, follow = _sums_by_word(*columns)
+        return pa.table({**{c: [x.tobytes()] for c, x in zip(("words", "own", "place", "n"), sums)}, "follow": [follow]})
 
     open_links = (links.where("side > 0").join(classes.select("word", "class"), F.col("b") == F.col("word"))
                   .select(F.col("a").alias("word"), (F.col("class") + F.when(F.col("side") == 2, CLASSES).otherwise(0)).alias("kind")))

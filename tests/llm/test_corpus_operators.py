@@ -1,6 +1,7 @@
 """Corpus operators against plain versions, over small rows that include odd ones."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -239,6 +240,21 @@ def test_class_model(spark, small_dir, docs, none):
     assert class_model.score_texts(none, model, vocabulary).count() == 0
 
 
+def test_sums_by_word_hold_no_table_of_all_words_and_classes():
+    many, classes = 200_000, class_model.CLASSES
+    word = np.concatenate([np.arange(many), np.arange(many), [5, 5]])
+    kind = np.concatenate([np.arange(many) % classes, np.full(many, 2 * classes + 3), [classes + 1, 5]]).astype(np.uint8)
+    tracemalloc.start()
+    words, own, place, n, follow = class_model._sums_by_word(word, kind, np.ones(len(word), np.uint32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < many * classes * 8
+    assert len(words) == many and set(own) == {3} and n.sum() == many + 2
+    row = dict(zip(place[place // (2 * classes) == 5] % (2 * classes), n[place // (2 * classes) == 5]))
+    assert row == {5: 2, classes + 1: 1}
+    assert follow.sum() == follow[3 * classes:4 * classes].sum() == many + 1
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:], pairs[3:, :3] = np.arange(9).reshape(3, 3) + 5, 50 - np.arange(9).reshape(3, 3)
