@@ -77,7 +77,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("text_key", "found", "w", F.get(lengths, F.col("kind")).alias("length"), F.posexplode("p").alias("at", "print"))
               .where(F.array_contains("found", F.col("print")))
               .select("text_key", "at", "length", "print", F.slice("w", F.col("at") + 1, F.col("length")).alias("window")))
-    hits = placed.join(windows, ["print", "length", "window"]).select("text_key", "at", "length", "items")
+    # Both sums below need the hits; without a copy, all texts would be shuffled and searched for each.
+    hits = stored(placed.join(windows, ["print", "length", "window"]).select("text_key", "at", "length", "items"), "window-hits")
     covered = (hits.select("text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("word"))
                .distinct().groupBy("text_key").agg(F.count("*").alias("n_hit")))
     items = (hits.select("text_key", F.explode("items").alias("item")).distinct()

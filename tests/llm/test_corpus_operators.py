@@ -51,6 +51,14 @@ def test_contamination(spark, docs, none):
     assert decontamination.mark_contaminated(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_shared_windows_are_looked_up_once(docs, tmp_folder):
+    docs.write.parquet(f"{tmp_folder}/docs")
+    saved = docs.sparkSession.read.parquet(f"{tmp_folder}/docs")
+    items = docs.select(docs.doc_id.alias("item_id"), "text").limit(3)
+    # Words and items are counted from stored hits, not from the texts again.
+    assert not set(saved.inputFiles()) & set(decontamination.benchmark_hits(saved, items).inputFiles())
+
+
 def test_contamination_at_exactly_one_word_in_twenty(spark):
     text = " ".join(["hit"] * 7 + [f"w{i}" for i in range(133)])
     docs = spark.createDataFrame([(1, text), (2, text + " x")], "doc_id long, text string")
