@@ -17,6 +17,7 @@ from feedlens.sources.tables import read_table
 
 WINDOW = 13
 GRAM = 5
+SHORT_KEYS = 1 << 22   # different short keys of texts, at most some 100 MB in an executor
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Letters A-Z and a-z, digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -55,6 +56,16 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return windows.groupBy("length", "window").agg(F.collect_set("item").alias("items")).withColumn("print", prints)
 
 
+def likely_suspects(text: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The rows of ``text`` whose ``text_key`` is among the suspects, and few others.
+
+    Short keys of the suspects fit every executor, however many there are, so a join
+    by ``text_key`` afterwards need not shuffle all texts."""
+    short = F.pmod(F.xxhash64("text_key"), F.lit(SHORT_KEYS))
+    keys = suspects.select(short.alias("short_key")).distinct()
+    return text.withColumn("short_key", short).join(F.broadcast(keys), "short_key", "left_semi").drop("short_key")
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For every distinct text that shares a window with an item: ``text_key``,
     ``n_hit`` (words inside shared windows) and ``item_ids`` (sorted strings)."""
@@ -70,7 +81,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     suspects = stored(found.join(windows.select("print").distinct(), "print", "left_semi")
                       .groupBy("text_key").agg(F.collect_set("print").alias("found")), "suspects")
 
-    again = text.join(suspects, "text_key").dropDuplicates(["text_key"]).select("text_key", "found", words(F.col("text")).alias("w"))
+    again = (likely_suspects(text, suspects).join(suspects, "text_key").dropDuplicates(["text_key"])
+             .select("text_key", "found", words(F.col("text")).alias("w")))
     lengths = F.array(*[F.lit(n) for n in [WINDOW, *short]])
     placed = (again.withColumn("p", let(F.col("w"), prints))
               .select("text_key", "found", "w", F.posexplode("p").alias("kind", "p"))

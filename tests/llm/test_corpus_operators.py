@@ -59,6 +59,13 @@ def test_shared_windows_are_looked_up_once(docs, tmp_folder):
     assert not set(saved.inputFiles()) & set(decontamination.benchmark_hits(saved, items).inputFiles())
 
 
+def test_texts_without_suspect_passages_are_left_out_before_the_shuffle(spark):
+    text = spark.range(2000).selectExpr("md5(string(id)) text_key", "string(id) text")
+    suspects = text.where("text in ('3', '700', '1999')").select("text_key")
+    kept = {r.text for r in decontamination.likely_suspects(text, suspects).collect()}
+    assert {"3", "700", "1999"} <= kept and len(kept) < 10
+
+
 def test_contamination_at_exactly_one_word_in_twenty(spark):
     text = " ".join(["hit"] * 7 + [f"w{i}" for i in range(133)])
     docs = spark.createDataFrame([(1, text), (2, text + " x")], "doc_id long, text string")
