@@ -125,3 +125,10 @@ def test_small_and_large_corpora_get_the_same_topics(spark, monkeypatch):
     words = [sorted(map(tuple, cohort_topics.heaviest_terms(t, "corpus", 3, 2).collect())) for t in
              (heavy, cohort_topics.fit_topics_per_corpus(weights, "corpus", ["doc"], 3, 4, 7)[1])]
     assert heavy.count() < len(fits[0][1]) and words[0] == words[1]
+
+
+def test_stored_features_hold_no_texts(spark):
+    posts = spark.createDataFrame([(0, n, ["a", "b"] if n else ["a", "c"]) for n in range(4)],
+                                  "msg_partition int, msg_offset long, tokens array<string>")
+    corpus = topics.weigh_terms(posts)
+    assert corpus.terms and corpus.features.columns == ["msg_partition", "msg_offset", "features"]
