@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from feedlens.operators import cohort_topics
+from feedlens.operators import terms as term_ops
 from feedlens.operators.topics import describe, fit_lda, label_topics, mixtures
 from feedlens.plans import cohorts, terms, topics
 
@@ -132,3 +133,15 @@ def test_stored_features_hold_no_texts(spark):
                                   "msg_partition int, msg_offset long, tokens array<string>")
     corpus = topics.weigh_terms(posts)
     assert corpus.terms and corpus.features.columns == ["msg_partition", "msg_offset", "features"]
+
+
+def test_term_weights_shuffle_no_documents(spark):
+    tokenized = spark.createDataFrame([(0, 1, ["a", "b", "a"]), (0, 2, ["b", "c"]), (0, 3, []), (0, 4, ["a", "d"])],
+                                      "msg_partition int, msg_offset bigint, tokens array<string>")
+    freq = term_ops.term_frequency(tokenized)
+    assert sorted(map(tuple, freq.collect())) == sorted(map(tuple, term_ops.document_frequency(term_ops.term_counts(tokenized)).collect()))
+    assert "hashpartitioning(msg_partition" not in freq._jdf.queryExecution().executedPlan().toString()
+    corpus = topics.weigh_terms(tokenized)
+    weights = {r.msg_offset: r.features.toArray() for r in corpus.features.collect()}
+    assert corpus.terms == ["a", "b", "c", "d"]
+    assert np.allclose(weights[1], [2 * np.log(5 / 3), np.log(5 / 3), 0, 0]) and not weights[3].any()
