@@ -53,7 +53,8 @@ def emit_first_once(stream: DataFrame, key: str, order_by: Sequence[str], schema
         for pdf in chunks:
             if pdf.empty:
                 continue
-            cand = pdf.sort_values(order, kind="stable").head(1)
+            # Most keys have a single row, which needs no sorting.
+            cand = pdf if len(pdf) == 1 else pdf.sort_values(order, kind="stable").head(1)
             best = cand if best is None else pd.concat([best, cand]).sort_values(order, kind="stable").head(1)
             if bounded:
                 newest = max(newest or 0, epoch_ms(pdf[event_time]))
